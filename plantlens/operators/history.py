@@ -140,4 +140,4 @@ def as_of_join(
         & (h["version_valid_from"] <= f["__at"])
         & (h["__valid_to"].isNull() | (f["__at"] < h["__valid_to"]))
     )
-    return f.join(h, cond, "left").drop("__key", "__valid_to", "__at")
+    return f.join(h, cond, "left").select(*facts.columns, *columns, "version_valid_from")

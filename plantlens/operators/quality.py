@@ -32,7 +32,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows with a non-NULL ``col`` that matches no parent ``key``."""
     keys = parent.select(F.col(key).alias(col))
-    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti").select(*child.columns)
 
 
 def check_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
