@@ -185,16 +185,18 @@ def clean_runs(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.size("reasons") == 0).drop("reasons")
 
 
-def refresh_health(step_log: DataFrame, test_results: DataFrame, as_of, window_days: int = 30) -> DataFrame:
+def refresh_health(
+    step_log: DataFrame, test_results: DataFrame, as_of=None, window_days: int = 30
+) -> DataFrame:
     """Governance figures in one row.
 
     ``step_log`` has ``step_name, status, finished_at`` per executed refresh
     step; ``test_results`` is the output of ``run_checks``.  Freshness is the
-    hours from the latest finished step to ``as_of``; the pass rate is passed
+    hours from the latest successful step to ``as_of`` (default: now); the pass rate is passed
     over total tests; failed runs count failed steps in the last
     ``window_days`` days before ``as_of``.
     """
-    ts = F.lit(as_of).cast("timestamp")
+    ts = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     log = step_log.agg(
         F.max(F.when(F.col("status") == "done", F.col("finished_at"))).alias("last_success_at"),
         F.count_if(

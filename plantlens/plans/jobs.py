@@ -345,3 +345,57 @@ def export_marts_csv(spark, data_dir):
     if store.latest("command_center_top_risks") is None:
         marts.build_marts(Tables(spark, data_dir), store)
     return export_csv(store, marts.MART_NAMES, f"{store.root}/_exports")
+
+
+def daily_refresh(spark, data_dir):
+    """The daily refresh for the newest production date of the folder."""
+    from plantlens.plans import refresh
+
+    job = refresh.Refresh(spark, data_dir, store_for(spark, data_dir, "daily").root)
+    return job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
+
+
+def refresh_health(spark, data_dir):
+    """Governance figures, as of now, after the daily refresh of the newest production date."""
+    from plantlens.plans import refresh
+
+    job = refresh.Refresh(spark, data_dir, store_for(spark, data_dir, "daily").root)
+    job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
+    return refresh.health(job)
+
+
+# streaming; each call keeps its progress and results in a folder of its own
+def _stream_root(spark, data_dir, purpose):
+    import uuid
+
+    return store_for(spark, data_dir, f"streams/{purpose}/{uuid.uuid4().hex}")
+
+
+def streaming_downtime_by_run(spark, data_dir):
+    from plantlens.streaming import streams
+
+    store = _stream_root(spark, data_dir, "downtime_by_run")
+    return streams.stream_downtime_by_run(spark, data_dir, store, f"{store.root}/_checkpoint")
+
+
+def streaming_delivery_stats(spark, data_dir):
+    from plantlens.streaming import streams
+
+    store = _stream_root(spark, data_dir, "delivery_stats")
+    return streams.stream_delivery_stats(spark, data_dir, store, f"{store.root}/_checkpoint")
+
+
+def streaming_shortage_detection(spark, data_dir):
+    from plantlens.streaming import streams
+
+    store = _stream_root(spark, data_dir, "shortages")
+    materials = _model(spark, data_dir).materials
+    return streams.stream_shortages(spark, data_dir, materials, f"{store.root}/events", f"{store.root}/_checkpoint")
+
+
+def streaming_oee_daily(spark, data_dir):
+    from plantlens.streaming import streams
+
+    store = _stream_root(spark, data_dir, "oee_daily")
+    lines = _model(spark, data_dir).lines
+    return streams.stream_oee_daily(spark, data_dir, lines, store, f"{store.root}/_checkpoint")

@@ -145,6 +145,26 @@ class MartStore:
             return []
         return [Entry(r["name"], r["version"], r["path"], r["row_count"], r["tag"]) for r in rows]
 
+    def tags(self, name: str) -> set[str]:
+        """Tags recorded for ``name`` (batch ids, extract times and the like)."""
+        return {e.tag for e in self.entries(name) if e.tag is not None}
+
+    def read_parts(self, name: str, schema=None) -> DataFrame | None:
+        """All parts written under ``name`` with distinct tags, newest version per tag.
+
+        This is the append side of the store: each part is written once per
+        tag (a batch id), and a part written again after a restart replaces the
+        earlier write of the same tag instead of doubling it.
+        """
+        newest: dict[str, Entry] = {}
+        for e in self.entries(name):
+            newest[e.tag] = e
+        paths = [e.path for e in newest.values()]
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
         entry = self.latest(name)
         if entry is None:
