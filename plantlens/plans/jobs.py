@@ -269,7 +269,7 @@ def check_oee_range(spark, data_dir):
     )
 
 
-def test_tables(m: Model) -> dict[str, DataFrame]:
+def data_test_inputs(m: Model) -> dict[str, DataFrame]:
     """The tables the declared data tests read, by the names the tests use."""
     return {
         "stage_runs": m.runs,
@@ -285,7 +285,7 @@ def test_tables(m: Model) -> dict[str, DataFrame]:
 
 
 def run_data_tests(spark, data_dir):
-    return quality.run_checks(test_tables(_model(spark, data_dir)))
+    return quality.run_checks(data_test_inputs(_model(spark, data_dir)))
 
 
 def validate_runs_quarantine(spark, data_dir):
