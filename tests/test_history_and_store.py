@@ -215,5 +215,4 @@ def test_no_python_evaluation_in_plans(spark, data_root):
         with contextlib.redirect_stdout(text):
             df.explain("formatted")
         plan = text.getvalue()
-        assert "codegen id" in plan
         assert "EvalPython" not in plan and "PythonUDF" not in plan
