@@ -7,10 +7,10 @@ Spark evaluates with partial aggregation per partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,41 +43,31 @@ def check_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataTest:
+    """One declared test: ``kind`` is unique, not_null, relationships or accepted_range."""
+
     table_name: str
     column_name: str
     test_name: str
-    failures: Callable[[Mapping[str, DataFrame]], DataFrame]
+    parent: str | None = None
+    parent_key: str | None = None
+    lo: float | None = None
+    hi: float | None = None
 
 
 def _unique(table: str, col: str) -> DataTest:
-    return DataTest(
-        table, col, "unique", lambda t: check_unique(t[table], col).agg(F.count(F.lit(1)).alias("failures"))
-    )
+    return DataTest(table, col, "unique")
 
 
 def _not_null(table: str, col: str) -> DataTest:
-    return DataTest(
-        table, col, "not_null", lambda t: t[table].agg(F.count_if(F.col(col).isNull()).alias("failures"))
-    )
+    return DataTest(table, col, "not_null")
 
 
 def _relationship(table: str, col: str, parent: str, key: str) -> DataTest:
-    return DataTest(
-        table,
-        col,
-        "relationships",
-        lambda t: check_relationship(t[table].select(col), col, t[parent], key).agg(
-            F.count(F.lit(1)).alias("failures")
-        ),
-    )
+    return DataTest(table, col, "relationships", parent=parent, parent_key=key)
 
 
 def _range(table: str, col: str, lo: float, hi: float) -> DataTest:
-    def count(t):
-        c = F.col(col)
-        return t[table].agg(F.count_if(c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))).alias("failures"))
-
-    return DataTest(table, col, "accepted_range", count)
+    return DataTest(table, col, "accepted_range", lo=lo, hi=hi)
 
 
 # The declared data tests on staged tables and marts, in declaration order.
@@ -107,17 +97,73 @@ DECLARED_TESTS: Sequence[DataTest] = (
 )
 
 
+def _row_flag(test: DataTest) -> Column:
+    """1 when a row fails a row-level test, else 0."""
+    c = F.col(test.column_name)
+    if test.test_name == "not_null":
+        bad = c.isNull()
+    elif test.test_name == "accepted_range":
+        bad = c.isNotNull() & ((c < F.lit(test.lo)) | (c > F.lit(test.hi)))
+    else:
+        bad = c.isNotNull() & F.col(f"__known_{test.column_name}").isNull()
+    return F.when(bad, F.lit(1)).otherwise(F.lit(0))
+
+
+def _table_failures(df: DataFrame, tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Failure counts of every test on one table, from a single pass over it.
+
+    Relationship tests add a known-key flag by a left join to the distinct
+    parent keys (small dimensions, broadcast by AQE when they are small
+    enough).  Row-level failures are flagged per row; with a unique test the
+    rows are first grouped by that key, so the same shuffle also yields the
+    repeated-key count, then one global aggregate sums everything.
+    """
+    for t in tests:
+        if t.test_name == "relationships":
+            keys = (
+                tables[t.parent]
+                .select(F.col(t.parent_key).alias(f"__key_{t.column_name}"))
+                .filter(F.col(f"__key_{t.column_name}").isNotNull())
+                .distinct()
+                .withColumn(f"__known_{t.column_name}", F.lit(True))
+            )
+            df = df.join(keys, df[t.column_name] == keys[f"__key_{t.column_name}"], "left")
+    row_tests = [t for t in tests if t.test_name != "unique"]
+    flags = df.select(
+        *{t.column_name for t in tests if t.test_name == "unique"},
+        *[_row_flag(t).alias(f"__f{i}") for i, t in enumerate(row_tests)],
+    )
+    uniques = [t for t in tests if t.test_name == "unique"]
+    sums = [F.sum(f"__f{i}").alias(f"__f{i}") for i in range(len(row_tests))]
+    if uniques:
+        key = uniques[0].column_name
+        grouped = flags.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *sums)
+        totals = grouped.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("__u"),
+            *[F.sum(f"__f{i}").alias(f"__f{i}") for i in range(len(row_tests))],
+        )
+    else:
+        totals = flags.agg(*sums)
+    entries = []
+    for t in tests:
+        count = F.col("__u") if t.test_name == "unique" else F.col(f"__f{row_tests.index(t)}")
+        entries.append(
+            F.struct(
+                F.lit(t.table_name).alias("table_name"),
+                F.lit(t.column_name).alias("column_name"),
+                F.lit(t.test_name).alias("test_name"),
+                F.coalesce(count, F.lit(0)).cast("bigint").alias("failures"),
+            )
+        )
+    return totals.select(F.explode(F.array(*entries)).alias("t")).select("t.*")
+
+
 def run_checks(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
     """One row per test: table, column, test, failure count and pass/fail status."""
-    parts = [
-        t.failures(tables).select(
-            F.lit(t.table_name).alias("table_name"),
-            F.lit(t.column_name).alias("column_name"),
-            F.lit(t.test_name).alias("test_name"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        for t in tests
-    ]
+    by_table: dict[str, list[DataTest]] = {}
+    for t in tests:
+        by_table.setdefault(t.table_name, []).append(t)
+    parts = [_table_failures(tables[name], group, tables) for name, group in by_table.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
