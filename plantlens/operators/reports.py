@@ -6,7 +6,7 @@ every partition first) joined back as a broadcast of that single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OEE_TARGET = 0.85
@@ -94,3 +94,28 @@ def executive_kpis(
             "top_risk_entity",
         )
     )
+
+
+def downtime_by_reason(priced: DataFrame) -> DataFrame:
+    """Downtime per cleaned reason code, machine and shortage events alike:
+    events, minutes, recorded cost, its share of all recorded cost, and the
+    rank by cost.  The codes are the fixed rate table's, so the ranking window
+    sees at most that many rows."""
+    per = priced.groupBy("reason_code").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("duration_minutes").cast("bigint").alias("downtime_minutes"),
+        F.sum("recorded_cost_usd").alias("downtime_cost_usd"),
+    )
+    total = per.agg(F.sum("downtime_cost_usd").alias("__total"))
+    order = Window.orderBy(F.desc_nulls_last("downtime_cost_usd"), F.asc("reason_code"))
+    return (
+        per.crossJoin(F.broadcast(total))
+        .select(
+            "reason_code",
+            "events",
+            "downtime_minutes",
+            "downtime_cost_usd",
+            F.try_divide(F.col("downtime_cost_usd"), F.col("__total")).alias("cost_share"),
+        )
+        .withColumn("cost_rank", F.row_number().over(order).cast("int"))
+    )

@@ -399,3 +399,7 @@ def streaming_oee_daily(spark, data_dir):
     store = _stream_root(spark, data_dir, "oee_daily")
     lines = _model(spark, data_dir).lines
     return streams.stream_oee_daily(spark, data_dir, lines, store, f"{store.root}/_checkpoint")
+
+
+def downtime_by_reason(spark, data_dir):
+    return reports.downtime_by_reason(_model(spark, data_dir).priced_downtime)

@@ -13,9 +13,19 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply the recommended settings to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
