@@ -12,6 +12,7 @@ for the same batch replaces the earlier one.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,11 @@ def merge_batch(
     spark = store.spark
     if batch_id in store.tags(MART):
         return store.read(MART)
-    runs_part = store.write(RUNS, stage_runs(runs), tag=batch_id)
-    events_part = store.write(EVENTS, _staged_events(machine_events, shortage_events), tag=batch_id)
+    store.ensure()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        runs_job = pool.submit(store.write, RUNS, stage_runs(runs), batch_id)
+        events_job = pool.submit(store.write, EVENTS, _staged_events(machine_events, shortage_events), batch_id)
+        runs_part, events_part = runs_job.result(), events_job.result()
     all_runs = store.read_parts(RUNS)
     all_events = store.read_parts(EVENTS)
     new_runs = spark.read.parquet(runs_part.path)

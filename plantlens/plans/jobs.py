@@ -9,6 +9,7 @@ shared folder and return it read back.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,23 @@ from plantlens.sources.store import MartStore, export_csv
 
 
 def store_for(spark: SparkSession, data_dir: str, purpose: str = "marts") -> MartStore:
-    """The store of one input folder, under the session's shared folder."""
+    """The store of one input folder, under the session's shared folder.
+
+    The named marts of a folder live in one store, each write a new version.
+    """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return MartStore(spark, f"{default_store_root(spark)}/{tag}/{purpose}")
 
 
+def run_store(spark: SparkSession, data_dir: str, purpose: str) -> MartStore:
+    """A store of its own for one run of a stateful job (history, refresh, load).
+
+    Each call of such a job over a folder does its whole work; restarts of one
+    run reuse that run's store through the plan objects themselves.
+    """
+    return store_for(spark, data_dir, f"runs/{purpose}/{uuid.uuid4().hex}")
+
+
 def _model(spark: SparkSession, data_dir: str) -> Model:
     return Model.from_dir(spark, data_dir)
 
@@ -291,7 +304,7 @@ def run_data_tests(spark, data_dir):
 def validate_runs_quarantine(spark, data_dir):
     """Reasons of quarantined runs; also writes the flagged raw rows and the clean runs."""
     m = _model(spark, data_dir)
-    store = store_for(spark, data_dir, "validation")
+    store = run_store(spark, data_dir, "validation")
     flagged = quality.flag_runs(m.tables["fact_production_run"], m.lines, m.machines)
     entry = store.write("runs_flagged", flagged)
     stored = spark.read.parquet(entry.path)
@@ -302,14 +315,14 @@ def validate_runs_quarantine(spark, data_dir):
 
 # supplier history
 def supplier_history_replay(spark, data_dir):
-    store = store_for(spark, data_dir, "history")
+    store = run_store(spark, data_dir, "history")
     return supplier_history.replay_history(store, Tables(spark, data_dir)["supplier_extracts"])
 
 
 def supplier_snapshot(spark, data_dir):
     """History before the latest extract, then the latest extract merged into it."""
     extracts = Tables(spark, data_dir)["supplier_extracts"]
-    store = store_for(spark, data_dir, "snapshot")
+    store = run_store(spark, data_dir, "snapshot")
     latest = extracts.agg(F.max("batch_ts").alias("latest"))
     before = extracts.join(latest, extracts["batch_ts"] < latest["latest"], "left_semi")
     newest = extracts.join(latest, extracts["batch_ts"] == latest["latest"], "left_semi")
@@ -333,7 +346,7 @@ def delivery_supplier_as_of(spark, data_dir):
 
 # pipeline
 def load_raw_tables(spark, data_dir):
-    return _load_raw_tables(spark, data_dir, store_for(spark, data_dir, "raw"))
+    return _load_raw_tables(spark, data_dir, run_store(spark, data_dir, "raw"))
 
 
 def build_marts(spark, data_dir):
@@ -351,7 +364,7 @@ def daily_refresh(spark, data_dir):
     """The daily refresh for the newest production date of the folder."""
     from plantlens.plans import refresh
 
-    job = refresh.Refresh(spark, data_dir, store_for(spark, data_dir, "daily").root)
+    job = refresh.Refresh(spark, data_dir, run_store(spark, data_dir, "daily").root)
     return job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
 
 
@@ -359,16 +372,14 @@ def refresh_health(spark, data_dir):
     """Governance figures, as of now, after the daily refresh of the newest production date."""
     from plantlens.plans import refresh
 
-    job = refresh.Refresh(spark, data_dir, store_for(spark, data_dir, "daily").root)
+    job = refresh.Refresh(spark, data_dir, run_store(spark, data_dir, "daily").root)
     job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
     return refresh.health(job)
 
 
 # streaming; each call keeps its progress and results in a folder of its own
 def _stream_root(spark, data_dir, purpose):
-    import uuid
-
-    return store_for(spark, data_dir, f"streams/{purpose}/{uuid.uuid4().hex}")
+    return run_store(spark, data_dir, f"streams/{purpose}")
 
 
 def streaming_downtime_by_run(spark, data_dir):

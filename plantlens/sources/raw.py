@@ -8,6 +8,7 @@ from the declared schema is rejected.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def load_report(tables: Mapping[str, DataFrame], names: Iterable[str] = RAW_TABL
 
 
 def load_raw_tables(
-    spark: SparkSession, data_dir: str, store, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, store, fmt: str = "parquet", parallel_jobs: int = 4
 ) -> DataFrame:
     """Read every raw table with its declared schema and publish typed copies.
 
@@ -112,12 +113,19 @@ def load_raw_tables(
     cannot disagree.  Returns the load report.
     """
     tables = Tables(spark, data_dir, fmt)
-    rows = []
-    for name in RAW_TABLES:
-        df = tables[name]
+    frames = {name: tables[name] for name in RAW_TABLES}
+    store.ensure()
+
+    def copy(name: str) -> tuple[str, int, int]:
+        df = frames[name]
         key = df.columns[0]
         entry = store.write(
             f"raw_{name}", df, extra_metrics={"null_key_rows": F.count_if(F.col(key).isNull())}
         )
-        rows.append((name, entry.row_count, int(entry.metrics["null_key_rows"])))
+        return name, entry.row_count, int(entry.metrics["null_key_rows"])
+
+    # The copies are independent Spark jobs; submitting a few at once lets the
+    # small tables share the cluster instead of waiting for each other.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(copy, RAW_TABLES))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, null_key_rows bigint")

@@ -1,10 +1,12 @@
 """A versioned store of named tables on plain Parquet.
 
 Every write lands in a fresh folder ``<root>/<name>/v=<version>``; only after
-Spark has committed it is a line appended to the manifest ``<root>/_manifest``.
-Readers take the newest manifest entry of a name, so a build that fails half
-way leaves the previous version readable and unchanged, and a job never
-overwrites the folder it reads.  Old versions stay in place.
+Spark has committed it is a line appended to that name's manifest
+``<root>/<name>/_versions``.  Readers take the newest manifest entry of a name,
+so a build that fails half way leaves the previous version readable and
+unchanged, and a job never overwrites the folder it reads.  Each name keeps its
+own manifest, so looking up one table never reads the history of the others.
+Old versions stay in place.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -51,30 +54,47 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 class MartStore:
-    """Named, versioned Parquet tables under one root folder."""
+    """Named, versioned Parquet tables under one root folder.
+
+    One job writes to a store at a time.  The instance remembers the versions
+    it has listed or written, so a job that looks a table up repeatedly reads
+    its manifest once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._marked = False
+        self._known: dict[str, list[Entry]] = {}
 
     @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
+    def marker_path(self) -> str:
+        return f"{self.root}/_store"
+
+    def manifest_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_versions"
 
-    def manifest(self) -> DataFrame:
+    def manifest(self, name: str) -> DataFrame:
+        """The committed versions of ``name``; StoreMissingError if it has none."""
         try:
-            return self.spark.read.schema(MANIFEST_DDL).parquet(self.manifest_path)
+            return self.spark.read.schema(MANIFEST_DDL).parquet(self.manifest_path(name))
         except AnalysisException as err:
             if _is_missing_path(err):
-                raise StoreMissingError(self.root) from err
+                raise StoreMissingError(f"{self.root}/{name}") from err
             raise
 
     def exists(self) -> bool:
+        """Whether anything was ever written to this store."""
+        if self._marked:
+            return True
         try:
-            self.manifest()
+            self.spark.read.schema("root string").parquet(self.marker_path)
+            self._marked = True
             return True
-        except StoreMissingError:
-            return False
+        except AnalysisException as err:
+            if _is_missing_path(err):
+                return False
+            raise
 
     def write(
         self,
@@ -103,9 +123,21 @@ class MartStore:
         got = obs.get
         entry = Entry(name, version, path, int(got["row_count"]), tag, dict(got))
         self._record(entry)
+        if name in self._known:
+            self._known[name].append(entry)
         return entry
 
+    def ensure(self) -> MartStore:
+        """Create the store's marker if it is new; call before writing from several threads."""
+        if not self.exists():
+            self.spark.range(1).select(F.lit(self.root).alias("root")).write.mode("append").parquet(
+                self.marker_path
+            )
+            self._marked = True
+        return self
+
     def _record(self, entry: Entry) -> None:
+        self.ensure()
         (
             self.spark.range(1)
             .select(
@@ -117,33 +149,29 @@ class MartStore:
                 F.lit(entry.tag).cast("string").alias("tag"),
             )
             .write.mode("append")
-            .parquet(self.manifest_path)
+            .parquet(self.manifest_path(entry.name))
         )
 
     def latest(self, name: str) -> Entry | None:
         """The newest committed version of ``name``, or None."""
-        try:
-            rows = (
-                self.manifest()
-                .filter(F.col("name") == name)
-                .orderBy(F.desc("version"))
-                .limit(1)
-                .collect()
-            )
-        except StoreMissingError:
-            return None
-        if not rows:
-            return None
-        r = rows[0]
-        return Entry(r["name"], r["version"], r["path"], r["row_count"], r["tag"])
+        found = self.entries(name)
+        return found[-1] if found else None
 
     def entries(self, name: str) -> list[Entry]:
-        """Every committed version of ``name``, oldest first."""
-        try:
-            rows = self.manifest().filter(F.col("name") == name).orderBy("version").collect()
-        except StoreMissingError:
-            return []
-        return [Entry(r["name"], r["version"], r["path"], r["row_count"], r["tag"]) for r in rows]
+        """Every committed version of ``name``, oldest first.
+
+        The manifest holds one small row per version, so listing it is a read
+        of metadata, not of the table.
+        """
+        if name not in self._known:
+            try:
+                rows = self.manifest(name).orderBy("version").collect()
+            except StoreMissingError:
+                rows = []
+            self._known[name] = [
+                Entry(r["name"], r["version"], r["path"], r["row_count"], r["tag"]) for r in rows
+            ]
+        return list(self._known[name])
 
     def tags(self, name: str) -> set[str]:
         """Tags recorded for ``name`` (batch ids, extract times and the like)."""
@@ -184,6 +212,7 @@ def export_csv(
     names: Iterable[str],
     out_dir: str,
     single_file_max_rows: int = 5_000_000,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Write each named table as a header CSV under ``out_dir/<run>/<name>``.
 
@@ -200,13 +229,13 @@ def export_csv(
     if not store.exists():
         raise StoreMissingError(store.root)
     spark = store.spark
-    rows = []
     run = _new_version()
-    for name in names:
+
+    def export(name: str) -> tuple[str, int] | None:
         entry = store.latest(name)
         if entry is None:
             log.warning("table %s is not in the store; skipped", name)
-            continue
+            return None
         df = spark.read.parquet(entry.path)
         obs = Observation(f"csv_{name}_{run}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
@@ -223,5 +252,8 @@ def export_csv(
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(f"{out_dir.rstrip('/')}/{run}/{name}")
         )
-        rows.append((name, int(obs.get["n"])))
+        return name, int(obs.get["n"])
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = [r for r in pool.map(export, list(names)) if r is not None]
     return spark.createDataFrame(rows, "mart_name string, row_count bigint")
