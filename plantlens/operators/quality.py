@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -186,8 +186,10 @@ def flag_runs(runs: DataFrame, lines: DataFrame, machines: DataFrame) -> DataFra
     """Raw runs with ``reasons``: the array of rules each row breaks.
 
     Known ids come from left joins to the distinct dimension keys (small
-    tables; AQE broadcasts them when they are below the broadcast threshold);
-    repeated run ids come from a count per ``run_id``.
+    tables; AQE broadcasts them when they are below the broadcast threshold).
+    Repeated run ids come from a partial-then-final count per ``run_id``
+    reduced to the ids seen twice or more, a small set joined back, so even a
+    run id repeated on a large share of rows never lands in one window task.
     """
     line_keys = lines.select(F.col("line_id").alias("__line"), F.lit(True).alias("__line_known")).dropDuplicates(
         ["__line"]
@@ -195,11 +197,16 @@ def flag_runs(runs: DataFrame, lines: DataFrame, machines: DataFrame) -> DataFra
     machine_keys = machines.select(
         F.col("machine_id").alias("__machine"), F.lit(True).alias("__machine_known")
     ).dropDuplicates(["__machine"])
-    per_id = Window.partitionBy("run_id")
+    repeated = (
+        runs.filter(F.col("run_id").isNotNull())
+        .groupBy(F.col("run_id").alias("__run"))
+        .agg(F.count(F.lit(1)).alias("__copies"))
+        .filter(F.col("__copies") > 1)
+    )
     flagged = (
         runs.join(line_keys, runs["line_id"] == line_keys["__line"], "left")
         .join(machine_keys, runs["machine_id"] == machine_keys["__machine"], "left")
-        .withColumn("__copies", F.count(F.lit(1)).over(per_id))
+        .join(repeated, runs["run_id"] == repeated["__run"], "left")
     )
     rules = {
         "null_run_id": F.col("run_id").isNull(),
@@ -211,13 +218,13 @@ def flag_runs(runs: DataFrame, lines: DataFrame, machines: DataFrame) -> DataFra
         "defective_above_produced": F.coalesce(
             F.col("units_defective") > F.col("units_produced"), F.lit(False)
         ),
-        "repeated_run_id": F.col("run_id").isNotNull() & (F.col("__copies") > 1),
+        "repeated_run_id": F.col("__copies").isNotNull(),
     }
     reasons = F.filter(
         F.array(*[F.when(rules[r], F.lit(r)) for r in RUN_RULES]), lambda x: x.isNotNull()
     )
     return flagged.withColumn("reasons", reasons).drop(
-        "__line", "__line_known", "__machine", "__machine_known", "__copies"
+        "__line", "__line_known", "__machine", "__machine_known", "__run", "__copies"
     )
 
 
