@@ -114,11 +114,14 @@ def forecast_summary(daily: DataFrame, forecast: DataFrame, days: int = 30) -> D
     )
 
 
-def actual_vs_forecast(daily: DataFrame, forecast: DataFrame) -> DataFrame:
-    """One series per line: actual rows up to the latest date, then forecast rows
-    after it, labelled Actual or Forecast."""
-    as_of = daily.agg(F.max("run_date").alias("__as_of"))
-    actual = daily.select(
+def actual_vs_forecast(daily: DataFrame, forecast: DataFrame, as_of=None) -> DataFrame:
+    """One series per line: actual rows up to ``as_of``, then forecast rows after
+    it, labelled Actual or Forecast.  ``as_of`` defaults to the latest actual date."""
+    if as_of is None:
+        as_of = daily.agg(F.max("run_date").alias("__as_of"))
+    else:
+        as_of = daily.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("__as_of"))
+    actual = daily.crossJoin(F.broadcast(as_of)).filter(F.col("run_date") <= F.col("__as_of")).select(
         "line_id",
         F.col("run_date").alias("series_date"),
         F.lit("Actual").alias("series_type"),

@@ -94,15 +94,29 @@ def merge_extracts(
     return out, ambiguous
 
 
-def supplier_versions(history: DataFrame, key: str = KEY) -> DataFrame:
-    """Every version with ``version_no`` 1, 2, ... in validity order and ``is_current``."""
+def supplier_versions(
+    history: DataFrame,
+    keys: Sequence[str] | None = None,
+    current_only: bool = False,
+    key: str = KEY,
+) -> DataFrame:
+    """Versions with ``version_no`` 1, 2, ... in validity order and ``is_current``.
+
+    ``keys`` keeps only those suppliers; ``current_only`` keeps the open versions.
+    Numbering happens before either filter, so a version keeps its number.
+    """
     w = Window.partitionBy(key).orderBy("valid_from")
-    return history.withColumns(
+    out = history.withColumns(
         {
             "version_no": F.row_number().over(w).cast("int"),
             "is_current": F.col("valid_to").isNull(),
         }
     )
+    if keys is not None:
+        out = out.filter(F.col(key).isin(list(keys)))
+    if current_only:
+        out = out.filter(F.col("is_current"))
+    return out
 
 
 def supplier_current(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ is fixed by the parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.operators.supply import top_supplier
@@ -54,23 +54,40 @@ def oee_gain_value(
     )
 
 
-def outage_value(hours) -> object:
+def _value(v) -> Column:
+    """A number as a literal, or a column name as that column."""
+    return F.col(v).cast("double") if isinstance(v, str) else F.lit(float(v))
+
+
+def outage_value(hours, ideal_rate=IDEAL_UNITS_PER_SHIFT, margin=MARGIN_USD_PER_UNIT) -> Column:
     """Lost contribution of an outage: shifts lost x ideal units x margin."""
     return (
         hours.cast("double")
         * F.lit(60.0)
         / F.lit(SHIFT_MINUTES)
-        * F.lit(IDEAL_UNITS_PER_SHIFT)
-        * F.lit(MARGIN_USD_PER_UNIT)
+        * _value(ideal_rate)
+        * _value(margin)
     )
 
 
-def outage_cost(machines: DataFrame, step: int = 4, max_hours: int = 72) -> DataFrame:
-    """One row per machine and outage length 0, 4, ..., 72 hours."""
+def outage_cost(
+    machines: DataFrame,
+    step: int = 4,
+    max_hours: int = 72,
+    ideal_rate=IDEAL_UNITS_PER_SHIFT,
+    margin=MARGIN_USD_PER_UNIT,
+) -> DataFrame:
+    """One row per machine and outage length 0, 4, ..., 72 hours.
+
+    ``ideal_rate`` and ``margin`` are numbers, or names of machine columns
+    when they differ by machine.
+    """
     spark = machines.sparkSession
     grid = _grid(spark, "outage_hours", 0, max_hours, step).select(F.col("outage_hours").cast("int"))
-    return machines.select("machine_id").crossJoin(F.broadcast(grid)).select(
-        "machine_id", "outage_hours", outage_value(F.col("outage_hours")).alias("lost_revenue_usd")
+    return machines.crossJoin(F.broadcast(grid)).select(
+        "machine_id",
+        "outage_hours",
+        outage_value(F.col("outage_hours"), ideal_rate, margin).alias("lost_revenue_usd"),
     )
 
 

@@ -360,21 +360,34 @@ def export_marts_csv(spark, data_dir):
     return export_csv(store, marts.MART_NAMES, f"{store.root}/_exports")
 
 
+def _refresh_runs(spark, data_dir) -> MartStore:
+    """Where each daily refresh of a folder records the root of its run."""
+    return store_for(spark, data_dir, "refresh_runs")
+
+
 def daily_refresh(spark, data_dir):
-    """The daily refresh for the newest production date of the folder."""
+    """The daily refresh for the newest production date of the folder, in a run folder of its own."""
     from plantlens.plans import refresh
 
-    job = refresh.Refresh(spark, data_dir, run_store(spark, data_dir, "daily").root)
+    root = run_store(spark, data_dir, "daily").root
+    runs = _refresh_runs(spark, data_dir)
+    runs.write("runs", spark.range(1).select(F.lit(root).alias("root")), tag=root)
+    job = refresh.Refresh(spark, data_dir, root)
     return job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
 
 
 def refresh_health(spark, data_dir):
-    """Governance figures, as of now, after the daily refresh of the newest production date."""
+    """Governance figures, as of now, for the latest daily refresh of the folder.
+
+    When the folder was never refreshed, a refresh runs first.
+    """
     from plantlens.plans import refresh
 
-    job = refresh.Refresh(spark, data_dir, run_store(spark, data_dir, "daily").root)
-    job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
-    return refresh.health(job)
+    latest = _refresh_runs(spark, data_dir).latest("runs")
+    if latest is None:
+        daily_refresh(spark, data_dir)
+        latest = _refresh_runs(spark, data_dir).latest("runs")
+    return refresh.health(refresh.Refresh(spark, data_dir, latest.tag))
 
 
 # streaming; each call keeps its progress and results in a folder of its own
