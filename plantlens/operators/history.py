@@ -94,6 +94,22 @@ def merge_extracts(
     return out, ambiguous
 
 
+def scd2_snapshot(
+    history: DataFrame,
+    current: DataFrame,
+    as_of,
+    key: str = KEY,
+    check_cols: Sequence[str] = TRACKED,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge one batch of current rows, taken at ``as_of``, into the history.
+
+    The pure form of a snapshot: returns ``(new_history, ambiguous_keys)`` and
+    writes nothing; ``plans.supplier_history`` stores and guards it.
+    """
+    batch = current.withColumn("batch_ts", F.lit(as_of).cast("timestamp"))
+    return merge_extracts(history, batch, check_cols, key)
+
+
 def supplier_versions(
     history: DataFrame,
     keys: Sequence[str] | None = None,
@@ -119,6 +135,9 @@ def supplier_versions(
     return out
 
 
+scd2_versions = supplier_versions
+
+
 def supplier_current(history: DataFrame) -> DataFrame:
     """The open version of every key ever seen."""
     return history.filter(F.col("valid_to").isNull())

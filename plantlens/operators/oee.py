@@ -76,6 +76,27 @@ def daily_sums(enriched: DataFrame) -> DataFrame:
     )
 
 
+def loss_costs(
+    daily: DataFrame,
+    ideal_rate: int = IDEAL_UNITS_PER_RUN,
+    margin: float = MARGIN_USD_PER_UNIT,
+    scrap_cost: float = SCRAP_COST_USD_PER_UNIT,
+    shift_min: float = SHIFT_MINUTES,
+) -> DataFrame:
+    """Add the loss costs of a daily frame with downtime minutes and defective units.
+
+    scrap = defective x 22; lost revenue = downtime / 480 x 350 x 40; both 2 places.
+    Downtime cost is kept as recorded.
+    """
+    lost = F.col("downtime_minutes").cast("double") / F.lit(shift_min) * F.lit(float(ideal_rate)) * F.lit(margin)
+    return daily.withColumns(
+        {
+            "scrap_cost_usd": round_half_away(F.col("units_defective").cast("double") * F.lit(scrap_cost), 2),
+            "lost_production_revenue_usd": round_half_away(lost, 2),
+        }
+    )
+
+
 def oee_from_sums(
     sums: DataFrame,
     ideal_rate: int = IDEAL_UNITS_PER_RUN,
@@ -95,8 +116,7 @@ def oee_from_sums(
         ratio(F.col("units_produced"), F.col("run_count") * F.lit(ideal_rate)),
     )
     quality = ratio(F.col("units_produced") - F.col("units_defective"), F.col("units_produced"))
-    lost = F.col("downtime_minutes").cast("double") / F.lit(shift_min) * F.lit(float(ideal_rate)) * F.lit(margin)
-    return sums.select(
+    ratios = sums.select(
         "run_date",
         "line_id",
         "plant_id",
@@ -109,11 +129,8 @@ def oee_from_sums(
         round_half_away(quality, 4).alias("quality"),
         round_half_away(availability * performance * quality, 4).alias("oee"),
         "downtime_cost_usd",
-        round_half_away(F.col("units_defective").cast("double") * F.lit(scrap_cost), 2).alias(
-            "scrap_cost_usd"
-        ),
-        round_half_away(lost, 2).alias("lost_production_revenue_usd"),
     )
+    return loss_costs(ratios, ideal_rate, margin, scrap_cost, shift_min)
 
 
 def oee_daily(enriched: DataFrame, **params) -> DataFrame:

@@ -85,6 +85,21 @@ def persona_view(top: DataFrame, persona: str = "Operations") -> DataFrame:
     return rows.withColumn("view_rank", F.row_number().over(order).cast("bigint"))
 
 
+def risk_tier(
+    df: DataFrame, score: str, high: float = 70.0, medium: float = 40.0, out: str = "risk_tier"
+) -> DataFrame:
+    """Add ``out``: High at ``score >= high``, Medium at ``>= medium``, else Low."""
+    return df.withColumn(out, tier_for(F.col(score), ((high, "High"), (medium, "Medium"))))
+
+
+def recommend_action(
+    df: DataFrame, score: str, rules=MACHINE_ACTIONS, out: str = "recommended_action"
+) -> DataFrame:
+    """Add ``out``: the label of the first (threshold, label) rule the score reaches,
+    else the monitor text.  Use ``SUPPLIER_ACTIONS`` for suppliers."""
+    return df.withColumn(out, action_for(F.col(score), rules))
+
+
 def risk_tiers(register: DataFrame) -> DataFrame:
     """High / Medium / Low tier of every register score."""
     return register.select(

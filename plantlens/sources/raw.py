@@ -85,6 +85,11 @@ class Tables(Mapping[str, DataFrame]):
         return len(RAW_TABLES)
 
 
+def read_seeds(spark: SparkSession, data_dir: str) -> Tables:
+    """The raw tables of a folder of header CSV files, ``<table>.csv`` each."""
+    return Tables(spark, data_dir, "csv")
+
+
 def load_report(tables: Mapping[str, DataFrame], names: Iterable[str] = RAW_TABLES) -> DataFrame:
     """One row per table: rows read and rows whose first column is NULL."""
     parts = []

@@ -1,5 +1,7 @@
 """Worked examples: small inputs whose results are computed by hand."""
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +238,28 @@ def test_empty_inputs_give_empty_marts(spark):
     assert m.forecast.count() == 0
     enriched = enrich_runs(stage_runs(m.tables["fact_production_run"]), m.lines, m.events)
     assert oee_daily(enriched).count() == 0
+
+
+def test_delay_edges(spark):
+    deliveries = [delivery(f"DEL-{i}", "S1", "M1", d) for i, d in enumerate([-1, None, 5, 6, 0])]
+    t = tables(spark, dim_material=[material("M1", "S1")], fact_supplier_delivery=deliveries)
+    m = Model(t)
+    assert [r.downtime_id for r in m.derived_shortages.collect()] == ["DT-MS-3"]
+    flags = {r.delivery_id: r.is_on_time for r in m.deliveries.collect()}
+    assert flags == {"DEL-0": 0, "DEL-1": 0, "DEL-2": 0, "DEL-3": 0, "DEL-4": 1}
+    from plantlens.operators.supply import delivery_stats
+
+    stats = delivery_stats(m.deliveries).first()
+    assert stats.total_deliveries == 5 and stats.late_rate == 0.8
+    assert stats.delay_days_stddev == pytest.approx(statistics.stdev([-1, 5, 6, 0]))
+
+
+def test_risk_tier_and_action_operators(spark):
+    from plantlens.functions import SUPPLIER_ACTIONS
+
+    df = spark.createDataFrame([("a", 70.0), ("b", 40.0), ("c", 39.99)], "k string, s double")
+    tiered = {r.k: (r.risk_tier, r.recommended_action) for r in risks.recommend_action(
+        risks.risk_tier(df, "s"), "s", SUPPLIER_ACTIONS).collect()}
+    assert tiered["a"] == ("High", "Identify alternate vendor for critical materials")
+    assert tiered["b"] == ("Medium", "Renegotiate lead-time SLA / add buffer stock")
+    assert tiered["c"] == ("Low", "Monitor -- no action needed")
