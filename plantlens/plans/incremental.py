@@ -7,6 +7,12 @@ all stored runs of those days and all stored events of those runs, and the
 mart keeps every other line-day row as it was.  The batch id is recorded with
 each write, so a batch replayed after a stop is skipped, and a part rewritten
 for the same batch replaces the earlier one.
+
+With ``by_month`` the stored runs are partitioned by month and a batch reads
+back only the months it touches, so the work of a batch grows with what it
+changes rather than with the whole history of runs.  That is the setting for a
+long history; for a short one the extra partition folders cost more than the
+pruning saves.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ from plantlens.schemas import MART_SCHEMAS, RAW_SCHEMAS
 from plantlens.sources.store import MartStore
 
 MART = "oee_daily"
+MONTH = "run_month"
 RUNS = "oee_daily_runs"
 EVENTS = "oee_daily_events"
 
@@ -46,6 +53,7 @@ def merge_batch(
     machine_events: DataFrame,
     lines: DataFrame,
     shortage_events: DataFrame | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """Merge one batch of raw runs and downtime into the stored OEE mart.
 
@@ -56,8 +64,10 @@ def merge_batch(
     if batch_id in store.tags(MART):
         return store.read(MART)
     store.ensure()
+    staged = stage_runs(runs).withColumn(MONTH, F.date_format("run_date", "yyyy-MM"))
+    layout = (MONTH,) if by_month else ()
     with ThreadPoolExecutor(max_workers=2) as pool:
-        runs_job = pool.submit(store.write, RUNS, stage_runs(runs), batch_id)
+        runs_job = pool.submit(store.write, RUNS, staged, batch_id, None, layout)
         events_job = pool.submit(store.write, EVENTS, _staged_events(machine_events, shortage_events), batch_id)
         runs_part, events_part = runs_job.result(), events_job.result()
     all_runs = store.read_parts(RUNS)
@@ -70,8 +80,18 @@ def merge_batch(
         F.col("run_date").alias("__d"), F.col("line_id").alias("__l")
     )
     touched = touched_by_runs.unionByName(touched_by_events).distinct()
-
-    day_runs = all_runs.join(touched, _line_day_match(all_runs, touched), "left_semi")
+    candidate_runs = all_runs
+    if by_month:
+        # The months a batch touches are few (bounded by the calendar, not the
+        # data), so they are listed on the driver and prune the stored partitions.
+        months = [r[0] for r in touched.select(F.date_format("__d", "yyyy-MM")).distinct().collect()]
+        in_months = F.col(MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col(MONTH).isNull()
+        candidate_runs = all_runs.filter(in_months)
+    candidate_runs = candidate_runs.drop(MONTH)
+
+    day_runs = candidate_runs.join(touched, _line_day_match(candidate_runs, touched), "left_semi")
     day_events = all_events.join(day_runs.select("run_id").distinct(), "run_id", "left_semi")
     recomputed = oee_daily(enrich_runs(day_runs, lines, day_events))
 
@@ -92,9 +112,10 @@ def refresh(
     store: MartStore,
     batches: Iterable[tuple[str, DataFrame, DataFrame]],
     lines: DataFrame,
+    by_month: bool = False,
 ) -> DataFrame:
     """Merge ``(batch_id, runs, machine_events)`` batches in order; return the mart."""
     out = None
     for batch_id, runs, events in batches:
-        out = merge_batch(store, batch_id, runs, events, lines)
+        out = merge_batch(store, batch_id, runs, events, lines, by_month=by_month)
     return out if out is not None else store.read(MART)

@@ -190,8 +190,12 @@ class MartStore:
         paths = [e.path for e in newest.values()]
         if not paths:
             return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        # One scan over all parts: the version folders read as a partition
+        # column under the table folder, which is then dropped.
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+        if schema is not None:
+            reader = reader.schema(f"{schema}, v string" if isinstance(schema, str) else schema.add("v", "string"))
+        return reader.parquet(*paths).drop("v")
 
     def read(self, name: str) -> DataFrame:
         entry = self.latest(name)

@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantlens.operators.staging import stage_deliveries
@@ -64,16 +65,17 @@ def test_downtime_stream_counts_late_events(spark):
     assert rows_of(out) == [("R1", 27, 27 * 45.0)]
 
 
-def test_incremental_batch_replay_changes_nothing(spark):
+@pytest.mark.parametrize("by_month", [False, True])
+def test_incremental_batch_replay_changes_nothing(spark, by_month):
     st = MartStore(spark, tempfile.mkdtemp(prefix="plantlens-inc-"))
     lines = table(spark, "dim_line", [line("L1")])
     b1_runs = table(spark, "fact_production_run", [run("R1", "M1", "L1", 300), run("R2", "M1", "L1", 320)])
     b1_events = table(spark, "fact_downtime", [downtime("D9", "R3", "M1", 30)])  # its run comes later
     b2_runs = table(spark, "fact_production_run", [run("R3", "M1", "L1", 310), run("R1", "M1", "L1", 300, date=dt.date(2024, 2, 1))])
     b2_events = table(spark, "fact_downtime", [downtime("D1", "R1", "M1", 20)])
-    incremental.merge_batch(st, "b1", b1_runs, b1_events, lines)
-    once = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines)
-    twice = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines)
+    incremental.merge_batch(st, "b1", b1_runs, b1_events, lines, by_month=by_month)
+    once = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines, by_month=by_month)
+    twice = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines, by_month=by_month)
     assert rows_of(once) == rows_of(twice)
     by_day = {r.run_date: r for r in once.collect()}
     assert by_day[dt.date(2024, 3, 1)].downtime_minutes == 50
