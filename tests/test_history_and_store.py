@@ -216,3 +216,22 @@ def test_no_python_evaluation_in_plans(spark, data_root):
             df.explain("formatted")
         plan = text.getvalue()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _plan(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def test_windows_are_partitioned_or_cut_first(spark, data_root):
+    m = Model(Tables(spark, os.path.join(data_root, "sf0.001")))
+    forecast = _plan(m.forecast)
+    # The 60-row window is limited on both sides of the shuffle, per line.
+    assert "WindowGroupLimit [line_id" in forecast and "Partial" in forecast and "Final" in forecast
+    top = _plan(m.top)
+    # The top-k list is cut by a sorted limit before its rank is taken.
+    assert "TakeOrderedAndProject(limit=10" in top
+    for df in (m.daily, m.machine_scores, m.supplier_scores):
+        assert "Window [" not in _plan(df)
