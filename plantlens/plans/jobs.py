@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.operators import forecast as fc
-from plantlens.operators import history, quality, reports, risks, scenarios, supply
+from plantlens.operators import history, quality, reliability, reports, risks, scenarios, supply
 from plantlens.operators.oee import downtime_by_run as _downtime_by_run
 from plantlens.operators.staging import staged_dimension_summary
-from plantlens.plans import marts, supplier_history
+from plantlens.plans import marts, refresh, supplier_history
 from plantlens.plans.model import Model
 from plantlens.session import default_store_root
 from plantlens.sources.raw import Tables, load_raw_tables as _load_raw_tables
 from plantlens.sources.store import MartStore, export_csv
+from plantlens.streaming import streams
 
 
 def store_for(spark: SparkSession, data_dir: str, purpose: str = "marts") -> MartStore:
@@ -88,9 +89,7 @@ def machine_reliability(spark, data_dir):
 
 
 def machine_risk_components(spark, data_dir):
-    from plantlens.operators.reliability import machine_risk_components as components
-
-    return components(_model(spark, data_dir).machine_reliability).select(
+    return reliability.machine_risk_components(_model(spark, data_dir).machine_reliability).select(
         "machine_id", "mtbf_risk_norm", "downtime_freq_norm", "cycle_time_norm", "repair_history_norm"
     )
 
@@ -100,10 +99,8 @@ def machine_risk_score(spark, data_dir):
 
 
 def machine_risk_score_runs_once(spark, data_dir):
-    from plantlens.operators.reliability import machine_risk_score as score
-
     m = _model(spark, data_dir)
-    return score(m.machines, m.runs, m.events, count_runs_once=True)
+    return reliability.machine_risk_score(m.machines, m.runs, m.events, count_runs_once=True)
 
 
 # supply
@@ -367,8 +364,6 @@ def _refresh_runs(spark, data_dir) -> MartStore:
 
 def daily_refresh(spark, data_dir):
     """The daily refresh for the newest production date of the folder, in a run folder of its own."""
-    from plantlens.plans import refresh
-
     root = run_store(spark, data_dir, "daily").root
     runs = _refresh_runs(spark, data_dir)
     runs.write("runs", spark.range(1).select(F.lit(root).alias("root")), tag=root)
@@ -381,8 +376,6 @@ def refresh_health(spark, data_dir):
 
     When the folder was never refreshed, a refresh runs first.
     """
-    from plantlens.plans import refresh
-
     latest = _refresh_runs(spark, data_dir).latest("runs")
     if latest is None:
         daily_refresh(spark, data_dir)
@@ -396,30 +389,22 @@ def _stream_root(spark, data_dir, purpose):
 
 
 def streaming_downtime_by_run(spark, data_dir):
-    from plantlens.streaming import streams
-
     store = _stream_root(spark, data_dir, "downtime_by_run")
     return streams.stream_downtime_by_run(spark, data_dir, store, f"{store.root}/_checkpoint")
 
 
 def streaming_delivery_stats(spark, data_dir):
-    from plantlens.streaming import streams
-
     store = _stream_root(spark, data_dir, "delivery_stats")
     return streams.stream_delivery_stats(spark, data_dir, store, f"{store.root}/_checkpoint")
 
 
 def streaming_shortage_detection(spark, data_dir):
-    from plantlens.streaming import streams
-
     store = _stream_root(spark, data_dir, "shortages")
     materials = _model(spark, data_dir).materials
     return streams.stream_shortages(spark, data_dir, materials, f"{store.root}/events", f"{store.root}/_checkpoint")
 
 
 def streaming_oee_daily(spark, data_dir):
-    from plantlens.streaming import streams
-
     store = _stream_root(spark, data_dir, "oee_daily")
     lines = _model(spark, data_dir).lines
     return streams.stream_oee_daily(spark, data_dir, lines, store, f"{store.root}/_checkpoint")
