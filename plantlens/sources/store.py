@@ -203,6 +203,13 @@ class MartStore:
             raise KeyError(f"no table {name!r} in {self.root}")
         return self.spark.read.parquet(entry.path)
 
+    def read_or_empty(self, name: str, schema) -> DataFrame:
+        """The newest version of ``name``, or an empty frame of ``schema`` if there is none."""
+        entry = self.latest(name)
+        if entry is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(entry.path)
+
     def publish(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         """Write a new version, then return it read back and registered as a view."""
         entry = self.write(name, df, **kwargs)

@@ -21,7 +21,7 @@ from plantlens.operators.oee import downtime_by_run
 from plantlens.operators.staging import stage_deliveries, stage_downtime
 from plantlens.operators.supply import delivery_stats, derive_shortages
 from plantlens.plans import incremental
-from plantlens.schemas import RAW_SCHEMAS
+from plantlens.schemas import MART_SCHEMAS, RAW_SCHEMAS
 from plantlens.sources.store import MartStore
 
 
@@ -77,7 +77,7 @@ def stream_downtime_by_run(
     )
     agg = downtime_by_run(events)
     _run(agg.writeStream.outputMode("update").foreachBatch(_upsert(store, name, ["run_id"])), checkpoint)
-    return store.read(name)
+    return store.read_or_empty(name, agg.schema)
 
 
 def stream_delivery_stats(
@@ -86,7 +86,7 @@ def stream_delivery_stats(
     """Per-supplier delivery count, late rate and delay spread over the delivery feed."""
     agg = delivery_stats(stage_deliveries(table_stream(spark, source_dir, "fact_supplier_delivery")))
     _run(agg.writeStream.outputMode("update").foreachBatch(_upsert(store, name, ["supplier_id"])), checkpoint)
-    return store.read(name)
+    return store.read_or_empty(name, agg.schema)
 
 
 def stream_shortages(
@@ -140,4 +140,4 @@ def stream_oee_daily(
         incremental.merge_batch(store, f"stream-{epoch_id}", batch_runs, events, lines)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    return store.read(incremental.MART)
+    return store.read_or_empty(incremental.MART, MART_SCHEMAS[incremental.MART])

@@ -102,3 +102,12 @@ def test_daily_refresh_gates_and_restarts(spark, data_root):
     assert len(Refresh(spark, data_dir, root).marts.entries("oee_daily")) == marts_before
     log = job.step_log().filter(F.col("step_name") == "load_raw_tables")
     assert log.count() == 1
+
+
+def test_streams_over_an_empty_landing_folder(spark):
+    landing = tempfile.mkdtemp(prefix="plantlens-landing-")
+    work = tempfile.mkdtemp(prefix="plantlens-stream-")
+    lines = table(spark, "dim_line", [line("L1")])
+    st = MartStore(spark, f"{work}/store")
+    assert streams.stream_oee_daily(spark, landing, lines, st, f"{work}/c1").count() == 0
+    assert streams.stream_delivery_stats(spark, landing, st, f"{work}/c2").count() == 0
