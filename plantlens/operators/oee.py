@@ -8,7 +8,7 @@ shuffle carries at most one downtime row per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlens.functions import ratio, round_half_away
@@ -63,9 +63,12 @@ def enrich_runs(runs: DataFrame, lines: DataFrame, events: DataFrame) -> DataFra
     )
 
 
-def daily_sums(enriched: DataFrame) -> DataFrame:
+DAILY_KEYS = ("run_date", "line_id", "plant_id")
+
+
+def daily_sums(enriched: DataFrame, keys=DAILY_KEYS) -> DataFrame:
     """Sums and run count per date, line and plant (NULL keys form groups)."""
-    return enriched.groupBy("run_date", "line_id", "plant_id").agg(
+    return enriched.groupBy(*keys).agg(
         F.sum("planned_runtime_min").cast("bigint").alias("planned_runtime_min"),
         F.sum("actual_runtime_min").cast("bigint").alias("actual_runtime_min"),
         F.sum("downtime_minutes").cast("bigint").alias("downtime_minutes"),
@@ -103,6 +106,7 @@ def oee_from_sums(
     margin: float = MARGIN_USD_PER_UNIT,
     scrap_cost: float = SCRAP_COST_USD_PER_UNIT,
     shift_min: float = SHIFT_MINUTES,
+    keys=DAILY_KEYS,
 ) -> DataFrame:
     """Ratios and loss costs from the daily sums.
 
@@ -117,9 +121,7 @@ def oee_from_sums(
     )
     quality = ratio(F.col("units_produced") - F.col("units_defective"), F.col("units_produced"))
     ratios = sums.select(
-        "run_date",
-        "line_id",
-        "plant_id",
+        *keys,
         "planned_runtime_min",
         "downtime_minutes",
         "units_produced",
@@ -136,3 +138,16 @@ def oee_from_sums(
 def oee_daily(enriched: DataFrame, **params) -> DataFrame:
     """The daily OEE mart from enriched runs; see ``oee_from_sums`` for the rules."""
     return oee_from_sums(daily_sums(enriched), **params)
+
+
+def clean_shift(shift: Column) -> Column:
+    """A shift name with surrounding blanks removed and in title case (Day, Evening, Night)."""
+    return F.initcap(F.regexp_replace(shift, r"^\s+|\s+$", ""))
+
+
+def oee_by_shift(enriched: DataFrame, **params) -> DataFrame:
+    """Daily OEE per line and cleaned shift, with the same rules as the daily mart;
+    the performance cap counts the runs of that shift."""
+    keys = ("run_date", "line_id", "plant_id", "shift")
+    cleaned = enriched.withColumn("shift", clean_shift(F.col("shift")))
+    return oee_from_sums(daily_sums(cleaned, keys), keys=keys, **params)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plantlens.operators import forecast as fc
 from plantlens.operators import history, quality, reliability, reports, risks, scenarios, supply
 from plantlens.operators.oee import downtime_by_run as _downtime_by_run
+from plantlens.operators.oee import oee_by_shift as _oee_by_shift
 from plantlens.operators.staging import staged_dimension_summary
 from plantlens.plans import marts, refresh, supplier_history
 from plantlens.plans.model import Model
@@ -412,3 +413,7 @@ def streaming_oee_daily(spark, data_dir):
 
 def downtime_by_reason(spark, data_dir):
     return reports.downtime_by_reason(_model(spark, data_dir).priced_downtime)
+
+
+def oee_by_shift(spark, data_dir):
+    return _oee_by_shift(_model(spark, data_dir).enriched)
