@@ -263,3 +263,19 @@ def test_risk_tier_and_action_operators(spark):
     assert tiered["a"] == ("High", "Identify alternate vendor for critical materials")
     assert tiered["b"] == ("Medium", "Renegotiate lead-time SLA / add buffer stock")
     assert tiered["c"] == ("Low", "Monitor -- no action needed")
+
+
+def test_oee_by_shift_cleans_shift_names(spark):
+    from plantlens.operators.oee import oee_by_shift
+
+    t = tables(
+        spark,
+        dim_line=[line("L1")],
+        fact_production_run=[
+            run("R1", "M1", "L1", 300, shift="Day"),
+            run("R2", "M1", "L1", 330, shift=" day "),  # stray blanks and case
+            run("R3", "M1", "L1", 270, shift="NIGHT"),
+        ],
+    )
+    got = {r.shift: r.units_produced for r in oee_by_shift(Model(t).enriched).collect()}
+    assert got == {"Day": 630, "Night": 270}
