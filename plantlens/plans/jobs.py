@@ -1,9 +1,9 @@
 """One job per report: ``job(spark, data_dir) -> DataFrame``.
 
 Each job reads the raw Parquet tables in ``data_dir``, builds its report with
-the operators and returns the lazy result.  Jobs that the contract of a mart
-makes a named, fully replaced table write it to the store under the session's
-shared folder and return it read back.
+the operators and returns the lazy result.  Jobs whose report is one of the six
+marts, a named table replaced in full on every run, write it to the store under
+the session's shared folder and return it read back.
 """
 
 from __future__ import annotations
