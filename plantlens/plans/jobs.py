@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -306,8 +307,12 @@ def validate_runs_quarantine(spark, data_dir):
     flagged = quality.flag_runs(m.tables["fact_production_run"], m.lines, m.machines)
     entry = store.write("runs_flagged", flagged)
     stored = spark.read.parquet(entry.path)
-    store.write("runs_quarantined", stored.filter(F.size("reasons") > 0))
-    store.write("runs_clean", quality.clean_runs(stored))
+    # The quarantine and the clean runs both come from the stored flags; they
+    # are independent writes, submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quarantined = pool.submit(store.write, "runs_quarantined", stored.filter(F.size("reasons") > 0))
+        clean = pool.submit(store.write, "runs_clean", quality.clean_runs(stored))
+        quarantined.result(), clean.result()
     return quality.quarantine_reasons(stored)
 
 
