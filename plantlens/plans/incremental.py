@@ -79,7 +79,10 @@ def merge_batch(
     touched_by_events = all_runs.join(new_events.select("run_id").distinct(), "run_id", "left_semi").select(
         F.col("run_date").alias("__d"), F.col("line_id").alias("__l")
     )
-    touched = touched_by_runs.unionByName(touched_by_events).distinct()
+    # The touched line-days feed three steps; a reliable checkpoint (into the
+    # session's shared checkpoint folder) computes them once and cuts their lineage,
+    # so the stored runs are not scanned again for each use.
+    touched = touched_by_runs.unionByName(touched_by_events).distinct().checkpoint()
     candidate_runs = all_runs
     if by_month:
         # The months a batch touches are few (bounded by the calendar, not the
