@@ -81,3 +81,64 @@ def test_minmax_components_lie_in_unit_interval(spark, values):
     if not constant:
         assert min(r.n for r in out if r.n is not None) == 0.0
         assert max(r.n for r in out if r.n is not None) == 1.0
+
+
+def _order(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+def _merge_one_by_one(batches):
+    """Brute force: apply extracts in time order with the snapshot rule, one at a time."""
+    versions = []  # [supplier, rate, tier, valid_from, valid_to]
+    for ts, rows in sorted(batches.items()):
+        distinct = {}
+        for key, rate, tier in set(rows):
+            distinct.setdefault(key, set()).add((rate, tier))
+        for key, values in distinct.items():
+            if len(values) != 1:
+                continue  # differing rows in one extract: treated as absent
+            (rate, tier), = values
+            open_v = [v for v in versions if v[0] == key and v[4] is None]
+            if open_v and (open_v[0][1], open_v[0][2]) == (rate, tier):
+                continue
+            if open_v:
+                open_v[0][4] = ts
+            versions.append([key, rate, tier, ts, None])
+    return sorted((tuple(v) for v in versions), key=_order)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.dictionaries(
+        st.integers(1, 6),
+        st.lists(
+            st.tuples(st.sampled_from(["S1", "S2", "S3"]), st.sampled_from([None, 0.5, 0.7]), st.sampled_from(["Tier 1", "Tier 2"])),
+            max_size=6,
+        ),
+        min_size=1,
+        max_size=4,
+    )
+)
+def test_history_equals_one_by_one_merge(spark, batches):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1, 6)
+    rows = [
+        (base + dt.timedelta(days=21 * ts), key, "Name", "Region", 3.5, tier, rate)
+        for ts, items in batches.items()
+        for key, rate, tier in items
+    ]
+    extracts = spark.createDataFrame(
+        rows,
+        "batch_ts timestamp, supplier_id string, supplier_name string, region string, "
+        "lpi_score double, tier string, on_time_delivery_rate double",
+    )
+    merged, _ = history.merge_extracts(history.empty_history(spark), extracts)
+    got = sorted(
+        ((r.supplier_id, r.on_time_delivery_rate, r.tier, r.valid_from, r.valid_to) for r in merged.collect()),
+        key=_order,
+    )
+    expected = _merge_one_by_one(
+        {base + dt.timedelta(days=21 * ts): items for ts, items in batches.items() if items}
+    )
+    assert got == expected
