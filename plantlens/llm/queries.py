@@ -10,9 +10,11 @@ from plantlens.llm import (
     chat,
     exact_dedup,
     language,
+    line_dedup,
     mixing,
     near_dedup,
     nearest,
+    passages,
     unigram,
 )
 
@@ -91,3 +93,20 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_dedup.near_duplicates(read(spark, folder, "documents"))
+
+
+def repeated_line_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every line of every document whether it is the one of its kind that stays."""
+    return line_dedup.repeated_lines(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that occur earlier in the corpus."""
+    found = passages.drop_repeated_passages(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
