@@ -13,6 +13,7 @@ dropped; around the others the strings are suffix-sorted within their anchor's s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from plantlens.llm.shingles import mix
 from plantlens.llm.suffixes import first_equals
+from plantlens.session import shared_dir
 
 LENGTH, GRAM = 100, 32
 CHUNK = (1 << 20) - 2 * LENGTH  # strings looked at together
-SHARD_ROWS = 16_384
+RUN = 128  # more than the strings that one anchor can stand for
+SHARD_ROWS, SURROUND_TEXTS = 16_384, 256
 LAST_ID = (1 << 63) - 1
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
@@ -61,53 +64,62 @@ def anchors(text: str | None) -> Iterator[tuple[bytes, int, np.ndarray, np.ndarr
         yield part, offset, grams[place[starts]].view(np.int64), np.append(starts, len(place))
 
 
-def _anchor_hashes(texts: pa.Array) -> pa.Array:
-    found = ([hashes for _, _, hashes, _ in anchors(t.as_py())] for t in texts)
-    none = [np.empty(0, np.int64)]
-    return pa.array([np.concatenate(f or none) for f in found], pa.list_(pa.int64()))
+def _runs_of(texts: pa.Array) -> pa.Array:
+    """Anchors of each text with their runs: the start of the first string, and how many follow it."""
+    none, hashes, runs = [np.empty(0, np.int64)], [], []
+    for text in texts:
+        found = list(anchors(text.as_py()))
+        hashes.append(np.concatenate([own for _, _, own, _ in found] or none))
+        packed = [(at[:-1] + offset) * RUN + np.diff(at) for _, offset, _, at in found]
+        runs.append(np.concatenate(packed or none))
+    longs = pa.list_(pa.int64())
+    return pa.StructArray.from_arrays([pa.array(hashes, longs), pa.array(runs, longs)], ["anchor", "run"])
 
 
-def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of all strings around each anchor that occurs more than once."""
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of all strings in the ``wanted`` runs of each text, a row for each run."""
     for batch in batches:
-        for doc_id, key, text, wanted in zip(*(batch[c] for c in ("id", "key", "text", "wanted"))):
-            for part, offset, hashes, starts in anchors(text):
-                held = np.flatnonzero(np.isin(hashes, wanted))
-                if len(held):
-                    ends = starts[held + 1] + LENGTH - 1
-                    yield pd.DataFrame(
-                        {
-                            "anchor": hashes[held],
-                            "id": doc_id,
-                            "key": key,
-                            "start": starts[held] + offset,
-                            "around": [part[a:b] for a, b in zip(starts[held].tolist(), ends.tolist())],
-                        }
-                    )
+        for at in range(0, batch.num_rows, SURROUND_TEXTS):
+            part = batch.slice(at, SURROUND_TEXTS)
+            wanted = part.column("wanted")
+            counts, runs = wanted.value_lengths().to_numpy(), wanted.flatten()
+            packed = runs.field("run").to_numpy()
+            start, last, around = packed // RUN, np.cumsum(counts), []
+            end = start + packed % RUN + LENGTH - 1
+            for text, right, count in zip(part.column("text"), last, counts):
+                data, own = text.as_py().encode("utf-8", "replace"), slice(right - count, right)
+                around += [data[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())]
+            ids = [pa.array(np.repeat(part.column(c).to_numpy(), counts)) for c in ("id", "key")]
+            yield pa.RecordBatch.from_arrays(
+                [runs.field("anchor"), *ids, pa.array(start), pa.array(around, pa.binary())],
+                ["anchor", "id", "key", "start", "around"],
+            )
 
 
 def _repeats(rows: pd.DataFrame, known: int) -> tuple[pd.DataFrame, np.ndarray]:
     """Removed stretches of the rows after the first ``known``, and which rows hold new strings."""
     sizes = rows["around"].str.len().to_numpy()
-    counts = sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(rows)), counts)
+    key, first = rows["key"].to_numpy(), rows["start"].to_numpy()
+    copies = rows.duplicated(["anchor", "around"]).to_numpy()  # nothing in them is new
+    sorted_ = np.flatnonzero(~copies)
+    counts = sizes[sorted_] - LENGTH + 1
+    owner = np.repeat(sorted_, counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = within + np.repeat(np.cumsum(sizes) - sizes, counts)
-    again = first_equals(b"".join(rows["around"]), starts, LENGTH) != np.arange(len(starts))
+    starts = within + np.repeat(np.cumsum(sizes[sorted_]) - sizes[sorted_], counts)
+    data = b"".join(rows["around"].to_numpy()[sorted_])
+    again = first_equals(data, starts, LENGTH) != np.arange(len(starts))
     fresh = np.bincount(owner[~again], minlength=len(rows)) > 0
     hit = np.flatnonzero(again & (owner >= known))
     opens = np.diff(hit, prepend=-2) != 1
     opens[1:] |= owner[hit[1:]] != owner[hit[:-1]]
-    closes = np.append(opens[1:], True)[: len(hit)]
-    left, right = hit[opens], hit[closes]
-    first = rows["start"].to_numpy()
-    return pd.DataFrame(
-        {
-            "key": rows["key"].to_numpy()[owner[left]],
-            "start": first[owner[left]] + within[left],
-            "end": first[owner[right]] + within[right] + LENGTH,
-        }
-    ), fresh
+    left, right = hit[opens], hit[np.append(opens[1:], True)[: len(hit)]]
+    whole = np.flatnonzero(copies & (np.arange(len(rows)) >= known))
+    spans = {
+        "key": np.concatenate([key[owner[left]], key[whole]]),
+        "start": np.concatenate([first[owner[left]] + within[left], first[whole]]),
+        "end": np.concatenate([first[owner[right]] + within[right] + LENGTH, first[whole] + sizes[whole]]),
+    }
+    return pd.DataFrame(spans), fresh
 
 
 def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,16 +166,22 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     empty text; a NULL id comes after all others; repeated rows are one document.
     """
     key: Column = F.xxhash64("doc_id", "text")
-    held = docs.select(key.alias("key"), F.arrow_udf(_anchor_hashes, "array<long>")("text").alias("all"))
-    single = held.select("key", F.explode("all").alias("anchor")).checkpoint()
-    repeated = single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = single.join(repeated, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("wanted"))
+    path = f"{shared_dir(docs.sparkSession)}/anchors-{uuid4().hex}"
+    found = F.arrow_udf(_runs_of, "anchor array<long>, run array<long>")("text")
+    docs.select(key.alias("key"), found.alias("found")).select("key", "found.*").write.parquet(path)
+    runs = docs.sparkSession.read.parquet(path).select("key", F.inline(F.arrays_zip("anchor", "run")))
+    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    wanted = (
+        runs.join(repeated, "anchor")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("anchor", "run")).alias("wanted"))
+    )
     texts = docs.select(key.alias("key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text")
     around = (
         texts.join(wanted, "key")
         .dropDuplicates(["key"])
         .select("id", "key", "text", "wanted")
-        .mapInPandas(_surroundings, "anchor long, id long, key long, start long, around binary")
+        .mapInArrow(_surroundings, "anchor long, id long, key long, start long, around binary")
     )
     spans = (
         around.repartition("anchor")
