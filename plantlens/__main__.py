@@ -3,12 +3,14 @@
 Runs one job of ``plantlens.plans.jobs`` over a folder of raw tables and prints
 its result (or writes it as Parquet with ``--out``).  ``run_data_tests`` exits
 with status 1 when any data test fails, and ``daily_refresh`` when any step
-failed, so a scheduler can stop on them.
+failed, so a scheduler can stop on them.  Jobs that keep progress resume the run
+named by ``--run-id``, the same one unless told otherwise.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -30,10 +32,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=JOB_NAMES)
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--run-id", default="current", help="name of the run to start or resume")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"plantlens-{args.job}")).getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    job = getattr(jobs, args.job)
+    resumes = "run_id" in inspect.signature(job).parameters
+    result = job(spark, args.data_dir, **({"run_id": args.run_id} if resumes else {})).cache()
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -116,7 +116,8 @@ def _table_failures(df: DataFrame, tests: Sequence[DataTest], tables: Mapping[st
     parent keys (small dimensions, broadcast by AQE when they are small
     enough).  Row-level failures are flagged per row; with a unique test the
     rows are first grouped by that key, so the same shuffle also yields the
-    repeated-key count, then one global aggregate sums everything.
+    repeated-key count, then one global aggregate sums everything.  Each further
+    unique test counts its own column by itself.
     """
     for t in tests:
         if t.test_name == "relationships":
@@ -139,14 +140,19 @@ def _table_failures(df: DataFrame, tests: Sequence[DataTest], tables: Mapping[st
         key = uniques[0].column_name
         grouped = flags.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *sums)
         totals = grouped.agg(
-            F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("__u"),
+            F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("__u0"),
             *[F.sum(f"__f{i}").alias(f"__f{i}") for i in range(len(row_tests))],
         )
+        for i, t in enumerate(uniques[1:], 1):
+            repeated = flags.groupBy(t.column_name).count().filter(
+                F.col(t.column_name).isNotNull() & (F.col("count") > 1)
+            )
+            totals = totals.crossJoin(repeated.agg(F.count(F.lit(1)).alias(f"__u{i}")))  # one row each
     else:
         totals = flags.agg(*sums)
     entries = []
     for t in tests:
-        count = F.col("__u") if t.test_name == "unique" else F.col(f"__f{row_tests.index(t)}")
+        count = F.col(f"__u{uniques.index(t)}") if t.test_name == "unique" else F.col(f"__f{row_tests.index(t)}")
         entries.append(
             F.struct(
                 F.lit(t.table_name).alias("table_name"),

@@ -94,20 +94,3 @@ def stage_downtime(machine_events: DataFrame, shortage_events: DataFrame) -> Dat
     NULL supplier, material and line.
     """
     return _typed_events(machine_events).unionByName(_typed_events(shortage_events))
-
-
-def staged_dimension_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per staged dimension: its name, row count and column count."""
-    staged = stage_dimensions(tables)
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"),
-            "row_count",
-            F.lit(len(df.columns)).cast("bigint").alias("column_count"),
-        )
-        for name, df in staged.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

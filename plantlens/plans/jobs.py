@@ -16,10 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.operators import forecast as fc
-from plantlens.operators import history, quality, reliability, reports, risks, scenarios, supply
+from plantlens.operators import (
+    history,
+    losses,
+    quality,
+    reliability,
+    reports,
+    risks,
+    scenarios,
+    supply,
+)
 from plantlens.operators.oee import downtime_by_run as _downtime_by_run
 from plantlens.operators.oee import oee_by_shift as _oee_by_shift
-from plantlens.operators.staging import staged_dimension_summary
+from plantlens.operators.staging import stage_dimensions as _stage_dimensions
 from plantlens.plans import marts, refresh, supplier_history
 from plantlens.plans.model import Model
 from plantlens.session import default_store_root
@@ -37,13 +46,15 @@ def store_for(spark: SparkSession, data_dir: str, purpose: str = "marts") -> Mar
     return MartStore(spark, f"{default_store_root(spark)}/{tag}/{purpose}")
 
 
-def run_store(spark: SparkSession, data_dir: str, purpose: str) -> MartStore:
+def run_store(
+    spark: SparkSession, data_dir: str, purpose: str, run_id: str | None = None
+) -> MartStore:
     """A store of its own for one run of a stateful job (history, refresh, load).
 
-    Each call of such a job over a folder does its whole work; restarts of one
-    run reuse that run's store through the plan objects themselves.
+    A job called again with the same ``run_id`` finds the work already done and
+    goes on after it.  Without one each call is a new run.
     """
-    return store_for(spark, data_dir, f"runs/{purpose}/{uuid.uuid4().hex}")
+    return store_for(spark, data_dir, f"runs/{purpose}/{run_id or uuid.uuid4().hex}")
 
 
 def _model(spark: SparkSession, data_dir: str) -> Model:
@@ -68,8 +79,17 @@ def stage_downtime(spark, data_dir):
     return _model(spark, data_dir).events
 
 
-def stage_dimensions(spark, data_dir):
-    return staged_dimension_summary(Tables(spark, data_dir))
+def stage_dimensions(spark, data_dir, run_id=None):
+    """Write the seven typed dimension tables; one row about each as written."""
+    store = run_store(spark, data_dir, "dimensions", run_id)
+    store.ensure()
+    staged = _stage_dimensions(Tables(spark, data_dir))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = list(pool.map(lambda item: store.write(*item), staged.items()))
+    rows = [(e.name, e.row_count, len(staged[e.name].columns), e.path) for e in written]
+    return spark.createDataFrame(
+        rows, "table_name string, row_count bigint, column_count bigint, path string"
+    )
 
 
 # OEE marts
@@ -181,8 +201,8 @@ def risk_tiers(spark, data_dir):
     return risks.risk_tiers(_model(spark, data_dir).register)
 
 
-def persona_view(spark, data_dir):
-    return risks.persona_view(_model(spark, data_dir).top, "Operations")
+def persona_view(spark, data_dir, persona="Operations"):
+    return risks.persona_view(_model(spark, data_dir).top, persona)
 
 
 def machine_scorecard(spark, data_dir):
@@ -317,8 +337,8 @@ def validate_runs_quarantine(spark, data_dir):
 
 
 # supplier history
-def supplier_history_replay(spark, data_dir):
-    store = run_store(spark, data_dir, "history")
+def supplier_history_replay(spark, data_dir, run_id=None):
+    store = run_store(spark, data_dir, "history", run_id)
     return supplier_history.replay_history(store, Tables(spark, data_dir)["supplier_extracts"])
 
 
@@ -357,9 +377,9 @@ def build_marts(spark, data_dir):
 
 
 def export_marts_csv(spark, data_dir):
-    store = store_for(spark, data_dir)
-    if store.latest("command_center_top_risks") is None:
-        marts.build_marts(Tables(spark, data_dir), store)
+    """The six marts of the folder, built anew and written as CSV."""
+    store = run_store(spark, data_dir, "export")
+    marts.build_marts(Tables(spark, data_dir), store)
     return export_csv(store, marts.MART_NAMES, f"{store.root}/_exports")
 
 
@@ -368,50 +388,57 @@ def _refresh_runs(spark, data_dir) -> MartStore:
     return store_for(spark, data_dir, "refresh_runs")
 
 
-def daily_refresh(spark, data_dir):
-    """The daily refresh for the newest production date of the folder, in a run folder of its own."""
-    root = run_store(spark, data_dir, "daily").root
+def daily_refresh(spark, data_dir, run_id=None, run_date=None):
+    """The daily refresh of a folder, by default for its newest production date.
+
+    Called again with the same ``run_id`` and date, it skips the steps already done.
+    """
+    root = run_store(spark, data_dir, "daily", run_id).root
     runs = _refresh_runs(spark, data_dir)
     runs.write("runs", spark.range(1).select(F.lit(root).alias("root")), tag=root)
     job = refresh.Refresh(spark, data_dir, root)
-    return job.run(refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
+    return job.run(run_date or refresh.latest_run_date(Tables(spark, data_dir)["fact_production_run"]))
 
 
 def refresh_health(spark, data_dir):
-    """Governance figures, as of now, for the latest daily refresh of the folder.
+    """Governance figures of the folder, as of now, in one row.
 
-    When the folder was never refreshed, a refresh runs first.
+    The data tests run on the tables as they are; freshness and failed steps come
+    from the latest daily refresh and are NULL and 0 when there was none.
     """
     latest = _refresh_runs(spark, data_dir).latest("runs")
     if latest is None:
-        daily_refresh(spark, data_dir)
-        latest = _refresh_runs(spark, data_dir).latest("runs")
-    return refresh.health(refresh.Refresh(spark, data_dir, latest.tag))
+        steps = spark.createDataFrame([], "step_name string, status string, finished_at timestamp")
+    else:
+        steps = refresh.Refresh(spark, data_dir, latest.tag).step_log()
+    runs = Tables(spark, data_dir)["fact_production_run"]
+    newest = runs.agg(F.max("date").alias("newest_production_date"))
+    return quality.refresh_health(steps, run_data_tests(spark, data_dir)).crossJoin(newest)
 
 
-# streaming; each call keeps its progress and results in a folder of its own
-def _stream_root(spark, data_dir, purpose):
-    return run_store(spark, data_dir, f"streams/{purpose}")
+# streaming; each run keeps its progress and results in a folder of its own
+def _stream_root(spark, data_dir, purpose, run_id):
+    return run_store(spark, data_dir, f"streams/{purpose}", run_id)
 
 
-def streaming_downtime_by_run(spark, data_dir):
-    store = _stream_root(spark, data_dir, "downtime_by_run")
+def streaming_downtime_by_run(spark, data_dir, run_id=None):
+    store = _stream_root(spark, data_dir, "downtime_by_run", run_id)
     return streams.stream_downtime_by_run(spark, data_dir, store, f"{store.root}/_checkpoint")
 
 
-def streaming_delivery_stats(spark, data_dir):
-    store = _stream_root(spark, data_dir, "delivery_stats")
+def streaming_delivery_stats(spark, data_dir, run_id=None):
+    store = _stream_root(spark, data_dir, "delivery_stats", run_id)
     return streams.stream_delivery_stats(spark, data_dir, store, f"{store.root}/_checkpoint")
 
 
-def streaming_shortage_detection(spark, data_dir):
-    store = _stream_root(spark, data_dir, "shortages")
+def streaming_shortage_detection(spark, data_dir, run_id=None):
+    store = _stream_root(spark, data_dir, "shortages", run_id)
     materials = _model(spark, data_dir).materials
     return streams.stream_shortages(spark, data_dir, materials, f"{store.root}/events", f"{store.root}/_checkpoint")
 
 
-def streaming_oee_daily(spark, data_dir):
-    store = _stream_root(spark, data_dir, "oee_daily")
+def streaming_oee_daily(spark, data_dir, run_id=None):
+    store = _stream_root(spark, data_dir, "oee_daily", run_id)
     lines = _model(spark, data_dir).lines
     return streams.stream_oee_daily(spark, data_dir, lines, store, f"{store.root}/_checkpoint")
 
@@ -422,3 +449,24 @@ def downtime_by_reason(spark, data_dir):
 
 def oee_by_shift(spark, data_dir):
     return _oee_by_shift(_model(spark, data_dir).enriched)
+
+
+def downtime_reason_pareto(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return losses.downtime_reason_pareto(t["fact_downtime"], t["dim_machine"], t["dim_line"])
+
+
+def supplier_lead_time_trend(spark, data_dir):
+    return losses.supplier_lead_time_trend(Tables(spark, data_dir)["fact_supplier_delivery"])
+
+
+def monthly_loss_statement(spark, data_dir):
+    m = _model(spark, data_dir)
+    return losses.monthly_loss_statement(
+        m.daily, m.tables["fact_material_shortage_downtime"], m.tables["dim_line"]
+    )
+
+
+def work_order_fulfilment(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return losses.work_order_fulfilment(t["dim_work_order"], t["fact_production_run"])

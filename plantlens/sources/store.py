@@ -222,20 +222,18 @@ def export_csv(
     store: MartStore,
     names: Iterable[str],
     out_dir: str,
-    single_file_max_rows: int = 5_000_000,
     parallel_jobs: int = 4,
 ) -> DataFrame:
     """Write each named table as a header CSV under ``out_dir/<run>/<name>``.
 
     A name with no version is skipped with a warning; a store that was never
     written is an error.  NULL is an empty field, an empty string is ``""``,
-    and text holding commas or quotes is quoted.  Returns one row per exported
-    table with its data line count.
+    text holding commas or quotes is quoted with doubled quotes, and blanks
+    around a text are kept.  Returns one row per exported table with its data
+    line count.
 
-    A table whose recorded row count is at most ``single_file_max_rows`` is
-    written by one task into one file, as the reporting tools expect; a larger
-    one is written in parallel as several part files, each with the header,
-    so no single task has to carry a large table.
+    Tables of any size have one layout: part files in one folder, each with the
+    header, so no single task has to carry a table.
     """
     if not store.exists():
         raise StoreMissingError(store.root)
@@ -250,15 +248,14 @@ def export_csv(
         df = spark.read.parquet(entry.path)
         obs = Observation(f"csv_{name}_{run}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        if entry.row_count <= single_file_max_rows:
-            observed = observed.coalesce(1)
-        else:
-            log.warning("table %s has %d rows; written as several part files", name, entry.row_count)
         (
             observed.write.mode("errorifexists")
             .option("header", True)
             .option("nullValue", "")
             .option("emptyValue", '""')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(f"{out_dir.rstrip('/')}/{run}/{name}")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,13 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one raw table from a landing folder.
 
-    Files named ``<table>*.parquet`` are picked up oldest first, with the
-    table's declared schema.
+    Files and folders of part files named ``<table>*.parquet`` are picked up
+    oldest first, with the table's declared schema.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _upsert(store: MartStore, name: str, keys: Sequence[str]):
@@ -99,13 +100,19 @@ def stream_shortages(
     """Shortage events raised as deliveries arrive, joined to the static materials.
 
     A stateless stream-static join appended to a Parquet sink; the file sink's
-    own log makes each micro-batch land exactly once.
+    own log makes each micro-batch land exactly once.  Before any delivery has
+    landed the result is empty.
     """
     events = derive_shortages(
         stage_deliveries(table_stream(spark, source_dir, "fact_supplier_delivery")), materials
     )
     _run(events.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint)
-    return spark.read.parquet(out_dir)
+    try:
+        return spark.read.schema(events.schema).parquet(out_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], events.schema)
 
 
 _RUN_COLS = RAW_SCHEMAS["fact_production_run"].fieldNames()
