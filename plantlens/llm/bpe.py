@@ -162,12 +162,24 @@ def decode(ids: Column, path: str) -> Column:
     return texts(ids)
 
 
-def packed_digest(ids: Column) -> Column:
-    """SHA-256 in hex of token ids written as little-endian unsigned 32-bit integers."""
+def decode_and_digest(ids: Column, path: str) -> Column:
+    """Struct of ``n_tokens``, ``ids_sha256`` and ``text`` for each array of token ids.
 
-    @F.arrow_udf("string")
-    def digest(arrays: pa.Array) -> pa.Array:
-        packed = (a.astype("<u4").tobytes() for a in _each(arrays))
-        return pa.array([hashlib.sha256(p).hexdigest() for p in packed], pa.string())
+    The digest is SHA-256 in hex of the ids as little-endian unsigned 32-bit integers.  One function
+    gives all three because Spark would compute ``ids`` anew for each of several.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, text string")
+    def described(arrays: pa.Array) -> pa.Array:
+        codec = load_codec(path)
+        counts, digests, texts = [], [], []
+        for own in _each(arrays):
+            counts.append(len(own))
+            digests.append(hashlib.sha256(own.astype("<u4").tobytes()).hexdigest())
+            texts.append(codec.decode(own.tolist()))
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
+            ["n_tokens", "ids_sha256", "text"],
+        )
 
-    return digest(ids)
+    return described(ids)

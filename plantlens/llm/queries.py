@@ -81,12 +81,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = bpe.vocabulary_path()
     docs = read(spark, folder, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    ids = bpe.encode(F.col("text"), path)
+    found = docs.select("doc_id", bpe.decode_and_digest(ids, path).alias("found"))
+    return found.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        bpe.packed_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+        "found.n_tokens",
+        "found.ids_sha256",
+        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
