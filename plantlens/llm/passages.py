@@ -4,26 +4,25 @@ Every byte is removed that lies in a string of ``LENGTH`` bytes which also start
 document with a smaller id, or before it in the same document.  Strings are judged on the input, not
 on what is left, may overlap, and never cross documents.
 
-To bring equal strings together without sending every suffix through a shuffle, each string of
-``LENGTH`` bytes names an anchor: the ``GRAM`` bytes in it with the least hash.  Equal strings have
-equal anchors, and neighbouring strings mostly share one.  Anchors that occur once are
-dropped; around the others the strings are suffix-sorted within their anchor's shard.
+Of documents with the same text only the first is searched.  To bring equal strings together
+without sending every suffix through a shuffle, each string of ``LENGTH`` bytes names an anchor: the
+``GRAM`` bytes in it with the least hash.  Equal strings have equal anchors, and neighbouring
+strings mostly share one.  Anchors that occur once are dropped; around the others the strings are
+suffix-sorted within their anchor's shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlens.llm.shingles import mix
 from plantlens.llm.suffixes import first_equals
-from plantlens.session import shared_dir
 
 LENGTH, GRAM = 100, 32
 CHUNK = (1 << 20) - 2 * LENGTH  # strings looked at together
@@ -159,28 +158,41 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """``key`` of the first document with each text; strings in later copies all start earlier."""
+    least = F.min(F.struct(_id(), "key")).alias("least")
+    return texts.groupBy(F.sha2("text", 256)).agg(least).select("least.key")
+
+
+def _id() -> Column:
+    return F.coalesce("doc_id", F.lit(LAST_ID))
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, kept, n_spans`` for each row of ``docs`` (``doc_id``, ``text``).
 
     ``kept`` holds the remaining UTF-8 bytes, ``n_spans`` counts the removed stretches.  NULL is an
     empty text; a NULL id comes after all others; repeated rows are one document.
     """
-    key: Column = F.xxhash64("doc_id", "text")
-    path = f"{shared_dir(docs.sparkSession)}/anchors-{uuid4().hex}"
+    # All three uses of the texts need the same columns by the same key, so Spark shuffles them once.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+        "doc_id", "text", F.xxhash64("doc_id", "text").alias("key")
+    )
+    originals = _originals(texts).checkpoint()
+    distinct = texts.join(originals, "key", "left_semi").dropDuplicates(["key", "doc_id"])
     found = F.arrow_udf(_runs_of, "anchor array<long>, run array<long>")("text")
-    docs.select(key.alias("key"), found.alias("found")).select("key", "found.*").write.parquet(path)
-    runs = docs.sparkSession.read.parquet(path).select("key", F.inline(F.arrays_zip("anchor", "run")))
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    rows_of_anchor = F.count("*").over(Window.partitionBy("anchor"))
     wanted = (
-        runs.join(repeated, "anchor")
+        distinct.select("doc_id", "key", found.alias("found"))
+        .select("key", F.inline(F.arrays_zip("found.anchor", "found.run")))
+        .withColumn("n", rows_of_anchor)
+        .where("n > 1")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("anchor", "run")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "run")).alias("wanted"))
     )
-    texts = docs.select(key.alias("key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text")
     around = (
-        texts.join(wanted, "key")
-        .dropDuplicates(["key"])
-        .select("id", "key", "text", "wanted")
+        distinct.join(wanted, "key")
+        .select(_id().alias("id"), "key", "text", "wanted")
         .mapInArrow(_surroundings, "anchor long, id long, key long, start long, around binary")
     )
     spans = (
@@ -189,12 +201,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         .mapInPandas(_find_repeats, "key long, start long, end long")
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .checkpoint()
     )
-    cut = F.arrow_udf(_cut, "kept binary, n_spans long")("text", "spans")
+    judged = originals.join(spans, "key", "left").select("key", "spans", F.lit(True).alias("original"))
+    n_bytes = F.octet_length("text").cast("long")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), n_bytes.alias("end")))
+    removed = F.when(F.col("original").isNull() & (n_bytes >= LENGTH), whole).otherwise(F.col("spans"))
+    cut = F.arrow_udf(_cut, "kept binary, n_spans long")("text", removed)
     return (
-        docs.select("doc_id", "text", key.alias("key"))
-        .join(spans, "key", "left")
-        .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut.alias("cut"))
+        texts.join(judged, "key", "left")
+        .select("doc_id", n_bytes.alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )

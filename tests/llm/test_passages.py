@@ -33,7 +33,7 @@ def test_removed_bytes_equal_a_dictionary_search(spark, folder):
 def test_odd_texts_and_shards_that_overflow(spark, odd_docs, no_docs, tmp_path, monkeypatch):
     # Periodic and overlapping texts, made up for the test.
     line = "".join(chr(97 + k * k % 23) for k in range(260))
-    texts = [None, "", "é" * 120, "ab" * 300, line, "x" + line[40:180] + "é" * 70, line[:99], line * 2, "ab" * 60]
+    texts = [None, "", "é" * 120, "ab" * 300, line, "x" + line[40:180] + "é" * 70, line[:99], line * 2, "ab" * 60, line, "é" * 120, line[:99]]
     docs = list(enumerate(texts)) + [(20 + k, f"{k} {line[:150]} {k}") for k in range(40)]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     frame.write.parquet(f"{tmp_path}/documents.parquet")
