@@ -1,12 +1,13 @@
 """What-if scenarios: supplier failure, OEE gain and machine outage.
 
-Each scenario is a small parameter grid (``spark.range``) joined to one-row
-aggregates of the marts, so the grid is the only broadcast side and its size
-is fixed by the parameters.
+Each scenario takes the list of values to try and joins it to one-row aggregates
+of the marts, or to the machines, so only that list or one row is broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +19,26 @@ SHIFT_MINUTES = 480.0
 YEARS_COVERED = 1.5
 LOST_REVENUE_MULTIPLIER = 8.0
 
+SEVERITIES_PCT = tuple(range(0, 101, 5))
+GAINS_PCT = tuple(half / 2 for half in range(11))
+OUTAGE_HOURS = tuple(range(0, 73, 4))
+
 DEFAULT_SEVERITY_PCT = 30
 DEFAULT_GAIN_PCT = 2.0
 DEFAULT_OUTAGE_HOURS = 8
 
 
-def _grid(spark: SparkSession, name: str, start: int, stop: int, step: int) -> DataFrame:
-    return spark.range(start, stop + 1, step).select(F.col("id").alias(name))
+def _grid(spark: SparkSession, name: str, values: Iterable[float], kind: str) -> DataFrame:
+    """One row for each of the values to try."""
+    tried = F.array(*[F.lit(v).cast(kind) for v in values]).cast(f"array<{kind}>")
+    return spark.range(1).select(F.explode(tried).alias(name))
 
 
-def supplier_failure_impact(supplier_scores: DataFrame, step: int = 5) -> DataFrame:
-    """Cost if the top-risk supplier fails at severities 0, 5, ..., 100 percent."""
-    spark = supplier_scores.sparkSession
-    grid = _grid(spark, "severity_pct", 0, 100, step).select(F.col("severity_pct").cast("int"))
+def supplier_failure_impact(
+    supplier_scores: DataFrame, severities: Iterable[int] = SEVERITIES_PCT
+) -> DataFrame:
+    """Cost if the top-risk supplier fails, for each severity in percent."""
+    grid = _grid(supplier_scores.sparkSession, "severity_pct", severities, "int")
     top = top_supplier(supplier_scores).select("supplier_id", "total_shortage_cost_usd")
     return grid.join(F.broadcast(top), F.lit(True), "left").select(
         "severity_pct",
@@ -42,12 +50,14 @@ def supplier_failure_impact(supplier_scores: DataFrame, step: int = 5) -> DataFr
 
 
 def oee_gain_value(
-    daily: DataFrame, years: float = YEARS_COVERED, multiplier: float = LOST_REVENUE_MULTIPLIER
+    daily: DataFrame,
+    years: float = YEARS_COVERED,
+    multiplier: float = LOST_REVENUE_MULTIPLIER,
+    gains: Iterable[float] = GAINS_PCT,
 ) -> DataFrame:
-    """Yearly value of raising OEE by 0, 0.5, ..., 5 points."""
-    spark = daily.sparkSession
+    """Yearly value of raising OEE, for each gain in points."""
     lost = daily.agg(F.sum("lost_production_revenue_usd").alias("__lost"))
-    grid = spark.range(0, 11).select((F.col("id") * F.lit(0.5)).alias("gain_pct"))
+    grid = _grid(daily.sparkSession, "gain_pct", gains, "double")
     return grid.crossJoin(F.broadcast(lost)).select(
         "gain_pct",
         (F.col("__lost") / F.lit(years) * F.col("gain_pct") / F.lit(100.0) * F.lit(multiplier)).alias("value_usd"),
@@ -72,18 +82,16 @@ def outage_value(hours, ideal_rate=IDEAL_UNITS_PER_SHIFT, margin=MARGIN_USD_PER_
 
 def outage_cost(
     machines: DataFrame,
-    step: int = 4,
-    max_hours: int = 72,
+    hours: Iterable[int] = OUTAGE_HOURS,
     ideal_rate=IDEAL_UNITS_PER_SHIFT,
     margin=MARGIN_USD_PER_UNIT,
 ) -> DataFrame:
-    """One row per machine and outage length 0, 4, ..., 72 hours.
+    """One row per machine and outage length in hours.
 
     ``ideal_rate`` and ``margin`` are numbers, or names of machine columns
     when they differ by machine.
     """
-    spark = machines.sparkSession
-    grid = _grid(spark, "outage_hours", 0, max_hours, step).select(F.col("outage_hours").cast("int"))
+    grid = _grid(machines.sparkSession, "outage_hours", hours, "int")
     return machines.crossJoin(F.broadcast(grid)).select(
         "machine_id",
         "outage_hours",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlens.operators import forecast as fc
-from plantlens.operators import risks
+from plantlens.operators import risks, scenarios
 from plantlens.operators.oee import enrich_runs, oee_daily
 from plantlens.operators.reliability import machine_risk_score
 from plantlens.operators.staging import stage_downtime, stage_runs
@@ -279,3 +279,19 @@ def test_oee_by_shift_cleans_shift_names(spark):
     )
     got = {r.shift: r.units_produced for r in oee_by_shift(Model(t).enriched).collect()}
     assert got == {"Day": 630, "Night": 270}
+
+
+def test_scenarios_take_the_values_to_try(spark):
+    scores = spark.createDataFrame(
+        [("S1", 80.0, 1000.0), ("S2", 20.0, 9000.0)],
+        "supplier_id string, supplier_risk_score double, total_shortage_cost_usd double",
+    )
+    daily = spark.createDataFrame([(300.0,), (None,)], "lost_production_revenue_usd double")
+    machines = spark.createDataFrame([("M1",)], "machine_id string")
+    impact = scenarios.supplier_failure_impact(scores, severities=[7, 100])
+    assert {r.severity_pct: r.impact_usd for r in impact.collect()} == {7: pytest.approx(70.0), 100: 1000.0}
+    gain = scenarios.oee_gain_value(daily, gains=[1, 2.5])
+    assert {r.gain_pct: r.value_usd for r in gain.collect()} == {1.0: pytest.approx(16.0), 2.5: pytest.approx(40.0)}
+    outage = scenarios.outage_cost(machines, hours=[12])
+    assert [tuple(r) for r in outage.collect()] == [("M1", 12, 21000.0)]
+    assert scenarios.outage_cost(machines, hours=[]).count() == 0
