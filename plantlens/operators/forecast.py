@@ -140,3 +140,67 @@ def actual_vs_forecast(daily: DataFrame, forecast: DataFrame, as_of=None) -> Dat
         )
     )
     return actual.unionByName(ahead)
+
+
+def forecast_backtest(daily: DataFrame, lookback: int = LOOKBACK_ROWS, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """How far the forecast would have missed, had it been made at each past month end.
+
+    One row per line and month end with ``lookback`` daily rows on or before it and at least one
+    later row to compare with.  The trend at every row is a sliding fit over the rows up to it, so
+    later rows never change it.  A month without rows repeats the forecast of the last one.
+    """
+    line = Window.partitionBy("line_id").orderBy("run_date")
+    latest = line.rowsBetween(1 - lookback, Window.currentRow)
+    place = F.row_number().over(line)
+    numbered = daily.select(
+        "line_id",
+        "run_date",
+        "oee",
+        F.col("units_produced").cast("double").alias("units"),
+        place.cast("double").alias("place"),
+        F.lead("run_date").over(line).alias("next_date"),
+    )
+    fits = numbered.select(
+        "line_id",
+        "run_date",
+        "next_date",
+        "place",
+        *[
+            fit(F.col(y), F.col("place")).over(latest).alias(f"{y}_{name}")
+            for y in ("oee", "units")
+            for name, fit in (("slope", F.regr_slope), ("intercept", F.regr_intercept))
+        ],
+    )
+    month = F.make_interval(months=F.lit(1))
+    month_ends = F.transform(
+        F.sequence(F.trunc("run_date", "month"), F.trunc("next_date", "month"), month), F.last_day
+    )
+    made = (
+        fits.where((F.col("place") >= lookback) & (F.last_day("run_date") < F.col("next_date")))
+        .withColumn("month_end", F.explode(month_ends))
+        .where("month_end < next_date")
+        .withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    )
+    x = F.col("place") + 1 + F.col("h")
+    oee = _at(F.col("oee_intercept"), F.col("oee_slope"), x)
+    units = _at(F.col("units_intercept"), F.col("units_slope"), x)
+    ahead = made.select(
+        F.col("line_id").alias("line"),
+        "month_end",
+        F.date_add("run_date", F.col("h")).alias("forecast_date"),
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), oee)).alias("forecast_oee"),
+        F.greatest(F.lit(0.0), units).alias("forecast_units"),
+    )
+    actual = daily.where("oee IS NOT NULL").select("line_id", "run_date", "oee", "units_produced")
+    same_day = F.col("line").eqNullSafe(F.col("line_id")) & (F.col("forecast_date") == F.col("run_date"))
+    return (
+        ahead.join(actual, same_day)
+        .groupBy("line_id", "month_end")
+        .agg(
+            F.count(F.lit(1)).alias("days_compared"),
+            F.avg("oee").alias("avg_actual_oee"),
+            F.avg("forecast_oee").alias("avg_forecast_oee"),
+            F.avg(F.abs(F.col("oee") - F.col("forecast_oee"))).alias("oee_mae"),
+            F.avg(F.abs(F.col("units_produced") - F.col("forecast_units"))).alias("throughput_mae"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlens.functions import REASON_RATES_USD_PER_MIN, round_half_away, tier_for
@@ -315,3 +315,36 @@ def regional_reliability(deliveries: DataFrame, suppliers: DataFrame) -> DataFra
     return observed.join(
         expected, observed["region"].eqNullSafe(expected["__region"]), "left"
     ).select("region", "deliveries", "observed_on_time_rate", "expected_on_time_rate", "avg_lpi_score")
+
+
+def alternate_vendors(scores: DataFrame, materials: DataFrame, high_risk: float = 70.0) -> DataFrame:
+    """Less risky suppliers for each critical material of a high-risk supplier, best first.
+
+    A candidate scores below ``high_risk`` and supplies a material of the same category.  Suppliers
+    are reduced to one row per category before the join, so each candidate meets a material once.
+    """
+    score = F.col("supplier_risk_score")
+    needed = (
+        materials.where(F.col("criticality_rank") == CRITICAL_RANK)
+        .select("material_id", "category", "supplier_id")
+        .distinct()
+        .join(scores.where(score >= high_risk).select("supplier_id", score), "supplier_id")
+    )
+    candidates = (
+        materials.select("supplier_id", "category")
+        .distinct()
+        .join(scores.where(score < high_risk).select("supplier_id", score), "supplier_id")
+        .select(
+            "category", F.col("supplier_id").alias("candidate_id"), score.alias("candidate_risk_score")
+        )
+    )
+    best_first = Window.partitionBy("material_id").orderBy("candidate_risk_score", "candidate_id")
+    return needed.join(candidates, "category").select(
+        "material_id",
+        "category",
+        "supplier_id",
+        "supplier_risk_score",
+        "candidate_id",
+        "candidate_risk_score",
+        F.row_number().over(best_first).cast("bigint").alias("candidate_rank"),
+    )

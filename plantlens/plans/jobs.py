@@ -179,6 +179,11 @@ def supplier_downstream_chain(spark, data_dir):
     return supply.supplier_downstream_chain(m.supplier_scores, m.materials, m.edges, m.lines)
 
 
+def alternate_vendors(spark, data_dir):
+    m = _model(spark, data_dir)
+    return supply.alternate_vendors(m.supplier_scores, m.materials)
+
+
 def supplier_on_time_prior(spark, data_dir):
     return supply.supplier_on_time_prior(_model(spark, data_dir).suppliers)
 
@@ -235,6 +240,10 @@ def forecast_summary(spark, data_dir):
     return fc.forecast_summary(m.daily, m.forecast)
 
 
+def forecast_backtest(spark, data_dir):
+    return fc.forecast_backtest(_model(spark, data_dir).daily)
+
+
 def actual_vs_forecast(spark, data_dir):
     m = _model(spark, data_dir)
     return fc.actual_vs_forecast(m.daily, m.forecast)
