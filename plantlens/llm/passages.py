@@ -9,11 +9,16 @@ without sending every suffix through a shuffle, each string of ``LENGTH`` bytes
 ``GRAM`` bytes in it with the least hash.  Equal strings have equal anchors, and neighbouring
 strings mostly share one.  Anchors that occur once are dropped; around the others the strings are
 suffix-sorted within their anchor's shard.
+
+An anchor with more than ``SHARD_ROWS`` rows is dealt over many tasks.  Each of them settles what repeats
+among its own rows; the strings that are new there meet their equals from the other tasks by digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +32,7 @@ from plantlens.llm.suffixes import first_equals
 LENGTH, GRAM = 100, 32
 CHUNK = (1 << 20) - 2 * LENGTH  # strings looked at together
 RUN = 128  # more than the strings that one anchor can stand for
-SHARD_ROWS, SURROUND_TEXTS = 16_384, 256
+SHARD_ROWS, SURROUND_TEXTS, STRINGS = 16_384, 256, 100_000
 LAST_ID = (1 << 63) - 1
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
@@ -89,14 +94,15 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 data, own = text.as_py().encode("utf-8", "replace"), slice(right - count, right)
                 around += [data[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())]
             ids = [pa.array(np.repeat(part.column(c).to_numpy(), counts)) for c in ("id", "key")]
+            of_anchor = [runs.field(c) for c in ("anchor", "parts")]
             yield pa.RecordBatch.from_arrays(
-                [runs.field("anchor"), *ids, pa.array(start), pa.array(around, pa.binary())],
-                ["anchor", "id", "key", "start", "around"],
+                [*of_anchor, *ids, pa.array(start), pa.array(around, pa.binary())],
+                ["anchor", "parts", "id", "key", "start", "around"],
             )
 
 
-def _repeats(rows: pd.DataFrame, known: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """Removed stretches of the rows after the first ``known``, and which rows hold new strings."""
+def _repeats(rows: pd.DataFrame, known: int) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Removed stretches of the rows after the first ``known``, and the new strings: row and place in it."""
     sizes = rows["around"].str.len().to_numpy()
     key, first = rows["key"].to_numpy(), rows["start"].to_numpy()
     copies = rows.duplicated(["anchor", "around"]).to_numpy()  # nothing in them is new
@@ -107,7 +113,6 @@ def _repeats(rows: pd.DataFrame, known: int) -> tuple[pd.DataFrame, np.ndarray]:
     starts = within + np.repeat(np.cumsum(sizes[sorted_]) - sizes[sorted_], counts)
     data = b"".join(rows["around"].to_numpy()[sorted_])
     again = first_equals(data, starts, LENGTH) != np.arange(len(starts))
-    fresh = np.bincount(owner[~again], minlength=len(rows)) > 0
     hit = np.flatnonzero(again & (owner >= known))
     opens = np.diff(hit, prepend=-2) != 1
     opens[1:] |= owner[hit[1:]] != owner[hit[:-1]]
@@ -118,7 +123,7 @@ def _repeats(rows: pd.DataFrame, known: int) -> tuple[pd.DataFrame, np.ndarray]:
         "start": np.concatenate([first[owner[left]] + within[left], first[whole]]),
         "end": np.concatenate([first[owner[right]] + within[right] + LENGTH, first[whole] + sizes[whole]]),
     }
-    return pd.DataFrame(spans), fresh
+    return pd.DataFrame(spans), owner[~again], within[~again]
 
 
 def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,14 +138,53 @@ def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             waiting = part if waiting is None else pd.concat([waiting, part])
             if len(waiting) - known < SHARD_ROWS:
                 continue
-            found, fresh = _repeats(waiting, known)
+            found, owner, _ = _repeats(waiting, known)
             yield found
+            fresh = np.bincount(owner, minlength=len(waiting)) > 0
             waiting = waiting[fresh & (waiting["anchor"] == waiting["anchor"].iloc[-1]).to_numpy()]
             known = len(waiting)
     if waiting is not None and len(waiting) > known:
         yield _repeats(waiting, known)[0]
 
 
+def _new_strings(rows: pd.DataFrame, owner: np.ndarray, within: np.ndarray) -> pd.DataFrame:
+    """Place and digest of strings that other tasks may hold too."""
+    around, start = rows["around"].to_numpy(), rows["start"].to_numpy()[owner] + within
+    digests = [
+        blake2b(around[row][at : at + LENGTH], digest_size=16).digest()
+        for row, at in zip(owner.tolist(), within.tolist())
+    ]
+    ids = {name: rows[name].to_numpy()[owner] for name in ("key", "id")}
+    return pd.DataFrame({**ids, "start": start, "end": start + LENGTH, "digest": digests})
+
+
+def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Removed stretches, without a digest, and new strings of anchors in several parts, with one.
+
+    Rows of whole anchors come first.  Of the others nothing is carried from batch to batch.
+    """
+    batches, shared = iter(batches), []
+
+    def whole() -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            alone = (batch["parts"] == 1).to_numpy()
+            yield batch[alone]
+            if not alone.all():
+                shared.append(batch[~alone])
+                return
+
+    for found in _find_repeats(whole()):
+        yield found.assign(id=0, digest=None)
+    for batch in chain(shared, batches):
+        for at in range(0, len(batch), SHARD_ROWS):
+            rows = batch.iloc[at : at + SHARD_ROWS]
+            found, owner, within = _repeats(rows, 0)
+            yield found.assign(id=0, digest=None)
+            for first in range(0, len(owner), STRINGS):
+                part = slice(first, first + STRINGS)
+                yield _new_strings(rows, owner[part], within[part])
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The bytes outside of the spans, and how many runs of bytes were removed."""
     kept, runs = [], []
@@ -182,23 +226,32 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     distinct = texts.join(originals, "key", "left_semi").dropDuplicates(["key", "doc_id"])
     found = F.arrow_udf(_runs_of, "anchor array<long>, run array<long>")("text")
     rows_of_anchor = F.count("*").over(Window.partitionBy("anchor"))
+    parts = F.ceil(F.col("n") / SHARD_ROWS)
     wanted = (
         distinct.select("doc_id", "key", found.alias("found"))
         .select("key", F.inline(F.arrays_zip("found.anchor", "found.run")))
         .withColumn("n", rows_of_anchor)
         .where("n > 1")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("anchor", "run")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "run", parts.alias("parts"))).alias("wanted"))
     )
     around = (
         distinct.join(wanted, "key")
         .select(_id().alias("id"), "key", "text", "wanted")
-        .mapInArrow(_surroundings, "anchor long, id long, key long, start long, around binary")
+        .mapInArrow(_surroundings, "anchor long, parts long, id long, key long, start long, around binary")
+    )
+    part = F.pmod(F.xxhash64("key", "start"), "parts")
+    found = (
+        around.repartition("anchor", part)
+        .sortWithinPartitions(F.col("parts") > 1, "anchor", "id", "key", "start")
+        .mapInPandas(_search, "key long, id long, start long, end long, digest binary")
     )
+    # Stretches without a digest are settled; their key deals them out evenly.
+    settled = F.col("digest").isNull()
+    equals = Window.partitionBy("digest", F.when(settled, F.col("key"))).orderBy("id", "key", "start")
     spans = (
-        around.repartition("anchor")
-        .sortWithinPartitions("anchor", "id", "key", "start")
-        .mapInPandas(_find_repeats, "key long, start long, end long")
+        found.withColumn("nth", F.row_number().over(equals))
+        .where(settled | (F.col("nth") > 1))
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )

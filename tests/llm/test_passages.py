@@ -55,6 +55,29 @@ def test_an_anchor_with_many_rows_is_worked_off_in_parts(monkeypatch):
     assert spans == {(k, 20, 120) for k in (1, 2, 3)} | {(k, 0, 120) for k in range(4, 11)}
 
 
+def test_a_line_amid_different_texts_is_dealt_over_many_tasks(spark, tmp_path, monkeypatch):
+    # Texts made up for the test: one line that all documents share, and nothing else in common.
+    monkeypatch.setattr(passages, "SHARD_ROWS", 4)
+    line = "".join(chr(97 + k * k % 23) for k in range(130))
+    docs = [(k, f"{hashlib.sha512(b'%d' % k).hexdigest()}{line[k % 9:]}{k * 7919}" * (1 + k % 2)) for k in range(60)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r[0]: tuple(r[1:]) for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert found == by_hand(docs)
+
+
+def test_no_rows_of_a_frequent_anchor_are_carried_on(monkeypatch):
+    import pandas as pd
+
+    sizes, repeats = [], passages._repeats
+    monkeypatch.setattr(passages, "SHARD_ROWS", 3)
+    monkeypatch.setattr(passages, "_repeats", lambda rows, known: sizes.append(len(rows)) or repeats(rows, known))
+    rows = [(1, 7, k, k, 0, b"%03d" % k + bytes(range(97, 122)) * 4) for k in range(30)]
+    frame = pd.DataFrame(rows, columns=["anchor", "parts", "id", "key", "start", "around"])
+    found = pd.concat(passages._search(iter([frame.iloc[:15], frame.iloc[15:]])))
+    assert max(sizes) == 3
+    assert found["digest"].nunique() == 30 + 30 + 10 + 1  # with three digits, two, one and none
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.text(alphabet="ab", min_size=30, max_size=400), st.integers(24, 30))
 def test_first_equals(text, length):
