@@ -95,6 +95,11 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageMod
     )
 
 
+def has_letter(text: Column) -> Column:
+    """False for NULL and for texts without any letter."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(text: Column, model: LanguageModel, session) -> Column:
     """Struct of ``lang`` and ``score`` (its posterior probability, 0 to 1) for each text.
 
@@ -124,4 +129,4 @@ def predict(text: Column, model: LanguageModel, session) -> Column:
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]
         )
 
-    return best(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+    return best(text, has_letter(text))

@@ -18,6 +18,8 @@ REPETITION_LIMIT = 1.5
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language (no text or no letter); the others stay as they are."""
     model = language.train(docs.where(in_training_fold()))
+    if not model.languages:  # nothing to learn from says nothing about a text
+        return docs.where(language.has_letter(F.col("text")))
     named = docs.select(
         F.struct("*").alias("doc"), language.predict(F.col("text"), model, spark).alias("found")
     )
