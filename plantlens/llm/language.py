@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 CHUNK = 1 << 20  # characters looked at together
-MAX_TRAINING_ROWS = 50_000
+MAX_TRAINING_TEXTS = 50_000  # of each language
 UNDETERMINED = "und"
 MIXERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
@@ -51,43 +51,52 @@ def _features(text: str) -> Iterator[np.ndarray]:
 
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     sums: dict[str, np.ndarray] = {}
-    rows: dict[str, int] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             total = sums.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            rows[lang] = rows.get(lang, 0) + 1
             for found in _features(text):
                 total += np.bincount(found, minlength=BUCKETS)
     for lang, total in sums.items():
         used = np.flatnonzero(total)
         yield pd.DataFrame({"lang": lang, "feature": used, "n": total[used]})
-        yield pd.DataFrame({"lang": [lang], "feature": [-1], "n": [rows[lang]]})
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
+def _sample(usable: DataFrame, texts: dict[str, int], most: int) -> DataFrame:
+    """Different texts of each language: all of up to ``most``, else about ``most`` picked by hash."""
+    steps = 1 << 40
+    limits = [F.lit(x) for lang, n in texts.items() if n > most for x in (lang, steps * most // n)]
+    if limits:
+        limit = F.coalesce(F.try_element_at(F.create_map(*limits), F.col("lang")), F.lit(steps))
+        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < limit)
+    return usable.dropDuplicates(["lang", "text"])
+
+
+def train(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
     """Fit on ``lang`` and ``text``; rows where one of them is NULL teach nothing.
 
-    At most about ``max_rows`` rows are used, picked by a hash of the text, so that training
-    costs the same at any corpus size.
+    Of each language about ``max_texts`` different texts are used at most, so that training costs the
+    same at any corpus size and no language is left out.  The log shares count all rows.
     """
     usable = labelled.select("lang", "text").where("lang is not null and text is not null")
-    share = max_rows / max(1, usable.count())
-    if share < 1:
-        steps = 1_000_000
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < int(share * steps))
+    sizes = (
+        usable.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+        .collect()
+    )
+    rows_of = {r["lang"]: r["rows"] for r in sizes}
     counted = (
-        usable.mapInPandas(_count_features, "lang string, feature int, n long")
+        _sample(usable, {r["lang"]: r["texts"] for r in sizes}, max_texts)
+        .mapInPandas(_count_features, "lang string, feature int, n long")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    languages = tuple(sorted(counted["lang"].unique()))
+    languages = tuple(sorted(rows_of))
     counts, rows = np.ones((BUCKETS, len(languages))), np.ones(len(languages))
     for at, lang in enumerate(languages):
-        own = counted[counted["lang"] == lang]
-        seen = own[own["feature"] >= 0]
+        seen = counted[counted["lang"] == lang]
         counts[seen["feature"].to_numpy(), at] += seen["n"].to_numpy()
-        rows[at] = own.loc[own["feature"] < 0, "n"].sum()
+        rows[at] = rows_of[lang]
     return LanguageModel(
         languages,
         np.log(rows / rows.sum()) if languages else rows,

@@ -23,6 +23,19 @@ def test_odd_texts(spark, odd_docs, no_docs):
     assert odd_docs.select(language.predict(F.col("text"), nothing, spark)["lang"]).distinct().count() == 1
 
 
+def test_a_rare_language_is_learned_and_a_repeated_text_counts_once(spark):
+    # Texts made up for the test: 2,000 rows of one language, a third of them the same, and one of another.
+    rows = [("en", "the same text" if k % 3 == 0 else f"the text {k}") for k in range(2000)]
+    docs = spark.createDataFrame([*rows, ("de", "ein schöner Satz")], "lang string, text string")
+    model = language.train(docs, 100)
+    assert model.languages == ("de", "en")
+    used = language._sample(docs, {"en": 1334, "de": 1}, 100).groupBy("lang").count().collect()
+    used = {r["lang"]: r["count"] for r in used}
+    assert used["de"] == 1 and 60 < used["en"] < 140
+    found = docs.where("lang = 'de'").select(language.predict(F.col("text"), model, spark)["lang"])
+    assert found.first()[0] == "de"
+
+
 def test_long_texts_count_every_ngram_once():
     text = "abc" * language.CHUNK
     counted = sum(len(f) for f in language._features(text))
