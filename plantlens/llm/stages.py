@@ -37,10 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources, up to half as often again; none is lost."""
+    """Repeat documents of small sources, up to half as often again; none is lost.
+
+    The rows come in the order of the mix, so that every stretch of them holds the target weights.
+    """
     words = mixing.count_words(F.col("text"))
     counted = docs.select("doc_id", "source", words.alias("n_tokens"), F.struct("*").alias("whole"))
-    return mixing.mix(counted, repetition_limit=REPETITION_LIMIT).select("doc.whole.*")
+    mixed = mixing.mix(counted, repetition_limit=REPETITION_LIMIT)
+    return mixed.orderBy("block", "place").select("doc.whole.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from plantlens.llm import stages
+from plantlens.llm import mixing, queries, stages
 
 
 def test_without_labels_only_texts_without_letters_go(spark, odd_docs, folder):
@@ -8,3 +8,11 @@ def test_without_labels_only_texts_without_letters_go(spark, odd_docs, folder):
     kept = stages.identify_language(spark, unlabelled, folder).collect()
     wanted = [r for r in unlabelled.collect() if any(c.isalpha() for c in r["text"] or "")]
     assert sorted(map(str, kept)) == sorted(map(str, wanted))
+
+
+def test_mixed_documents_come_in_the_order_of_the_mix(spark, folder):
+    docs = queries.read(spark, folder, "documents")
+    counted = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("n_tokens"))
+    mixed = mixing.mix(counted, repetition_limit=stages.REPETITION_LIMIT).collect()
+    wanted = [r["doc"]["doc_id"] for r in sorted(mixed, key=lambda r: (r["block"], r["place"]))]
+    assert [r["doc_id"] for r in stages.mix_sources(spark, docs, folder).collect()] == wanted
