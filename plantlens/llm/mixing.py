@@ -159,6 +159,8 @@ def mix(
     uses = F.when(F.col("weight").isNull(), F.lit(1)).otherwise(
         F.ceil((quota - start) / F.col("tokens") - F.lit(1e-9))
     )
+    if budget is None:  # documents without tokens at the very end start where the quota ends
+        uses = F.greatest(uses, F.lit(1))
     at = (F.col("epoch") * F.col("tokens") + start) / quota
     blocks = max(1, math.ceil(found.budget / block_tokens))
     return (

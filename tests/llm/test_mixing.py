@@ -46,6 +46,13 @@ def test_mix_uses_all_documents_and_keeps_weights(spark):
         assert blocks[block, "small"] / all_tokens == pytest.approx(weight["small"], abs=0.02)
 
 
+def test_documents_without_tokens_are_used_wherever_they_come(spark):
+    rows = [(i, "big" if i % 9 else "small", 10 if i < 20 else 0) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long")
+    found = mixing.mix(docs, repetition_limit=3).select("doc.doc_id").distinct()
+    assert found.count() == 500
+
+
 def test_budget_is_met_for_each_source(spark, folder):
     docs = queries.read(spark, folder, "documents").withColumn("n_tokens", mixing.count_words(F.col("text")))
     every = docs.agg(F.sum("n_tokens")).first()[0]
