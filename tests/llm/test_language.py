@@ -26,7 +26,7 @@ def test_odd_texts(spark, odd_docs, no_docs):
 def test_a_rare_language_is_learned_and_a_repeated_text_counts_once(spark):
     # Texts made up for the test: 2,000 rows of one language, a third of them the same, and one of another.
     rows = [("en", "the same text" if k % 3 == 0 else f"the text {k}") for k in range(2000)]
-    docs = spark.createDataFrame([*rows, ("de", "ein schöner Satz")], "lang string, text string")
+    docs = spark.createDataFrame([*rows, ("de", "ein schöner Satz über große Häuser " * 20)], "lang string, text string")
     model = language.train(docs, 100)
     assert model.languages == ("de", "en")
     used = language._sample(docs, {"en": 1334, "de": 1}, 100).groupBy("lang").count().collect()
