@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.llm import (
@@ -15,8 +17,12 @@ from plantlens.llm import (
     near_dedup,
     nearest,
     passages,
+    secret_scan,
     unigram,
+    vector_codes,
 )
+from plantlens.session import default_store_root
+from plantlens.sources.store import MartStore
 
 HELD_OUT_FOLD, FOLDS = 2, 4
 REPETITION_LIMIT = 4.0
@@ -111,3 +117,40 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _joined(findings: Column) -> Column:
+    """``kind:start:end`` of each finding, joined by commas."""
+    return F.array_join(
+        F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))),
+        ",",
+    )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys and the like, scanned with a new ledger."""
+    ledger = MartStore(spark, f"{default_store_root(spark)}/secrets-{uuid4().hex}")
+    found = secret_scan.scan_versions(read(spark, folder, "documents").select("doc_id", "text"), ledger)
+    base = ("assign", "access", "hex")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "version.doc_id",
+        *map(of_kind, base),
+        F.sha2(_joined(F.filter("findings", lambda f: f["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
+        _joined(F.col("findings")).alias("spans"),
+    )
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, with the error it leaves."""
+    codes, books = vector_codes.compress(read(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
