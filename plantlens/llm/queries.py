@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantlens.llm import (
     bpe,
     chat,
+    collocations,
     exact_dedup,
     language,
     line_dedup,
@@ -154,3 +155,8 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.lit(books.digest()).alias("codebooks_sha256"),
     )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two or three words that stand out in each language."""
+    return collocations.collocations(read(spark, folder, "documents"))
