@@ -24,8 +24,8 @@ LEAST, KEEP = 10, 2_000
 BLOCK_BYTES = 1 << 22
 SEGMENT_BYTES = 1 << 20
 NUMBER_GROUPS = 4_096
-TASK_GRAMS = 1 << 22
-SHARD_GRAMS = 1 << 21
+TASK_GRAMS = 1 << 20
+SHARD_GRAMS = 1 << 20
 
 END = b"\xff"  # in no UTF-8 text
 FOLD = bytes(
@@ -102,7 +102,7 @@ def _count_grams(blocks: DataFrame, packing: cf.Packing, shard_bits: int, least:
     width = packing.width
 
     def filters(grams: list) -> Iterator[pa.RecordBatch]:
-        high, rest = packing.scramble(*(np.concatenate(part) for part in zip(*grams)))
+        high, rest = (np.concatenate(part) for part in zip(*grams))
         high, rest, count = cf.add_up(packing, high, rest, np.ones(len(high), np.int64))
         shards, starts = np.unique(high >> np.uint64(width - shard_bits), return_index=True)
         for shard, start, stop in zip(shards.tolist(), starts, [*starts[1:], len(high)]):
@@ -118,7 +118,7 @@ def _count_grams(blocks: DataFrame, packing: cf.Packing, shard_bits: int, least:
                 table = np.zeros(int(tokens.max(initial=0)) + 1, np.uint64)
                 slot, number = numbers.values.flatten()
                 table[slot.to_numpy()] = number.to_numpy()
-                grams.append(_grams(table[tokens]))
+                grams.append(packing.scramble(*_grams(table[tokens])))
                 size += len(grams[-1][0])
                 if size >= TASK_GRAMS:
                     yield from filters(grams)
