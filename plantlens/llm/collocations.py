@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from plantlens.llm import counting_filter as cf
 
 LEAST, KEEP = 10, 2_000
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 SEGMENT_BYTES = 1 << 20
 NUMBER_GROUPS = 4_096
 TASK_GRAMS = 1 << 20
@@ -51,7 +51,7 @@ def _block(lang: str, texts: list[bytes]) -> dict:
         "lang": lang,
         "words": [{"word": w, "n": int(n)} for w, n in zip(words, counts)],
         "n_tokens": len(tokens),
-        "tokens": tokens.astype("<u4").tobytes(),
+        "tokens": pa.compress(tokens.astype("<u4").tobytes(), "zstd", asbytes=True),
     }
 
 
@@ -96,7 +96,7 @@ def _grams(numbers: np.ndarray):
 def _count_grams(blocks: DataFrame, packing: cf.Packing, shard_bits: int, least: int) -> DataFrame:
     """``first, second, third, a`` of every n-gram that occurs ``least`` times.
 
-    ``blocks`` has ``tokens`` and ``numbers``, structs of a place in the block's word list and the
+    ``blocks`` has ``n_tokens``, compressed ``tokens`` and ``numbers``, structs of a place in the block's word list and the
     word's number.
     """
     width = packing.width
@@ -113,8 +113,9 @@ def _count_grams(blocks: DataFrame, packing: cf.Packing, shard_bits: int, least:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, size = [], 0
         for batch in batches:
-            for tokens, numbers in zip(batch.column("tokens"), batch.column("numbers")):
-                tokens = np.frombuffer(tokens.as_buffer(), "<u4")
+            for length, tokens, numbers in zip(*(batch.column(c) for c in ("n_tokens", "tokens", "numbers"))):
+                tokens = pa.decompress(tokens.as_buffer(), 4 * length.as_py(), "zstd")
+                tokens = np.frombuffer(tokens, "<u4")
                 table = np.zeros(int(tokens.max(initial=0)) + 1, np.uint64)
                 slot, number = numbers.values.flatten()
                 table[slot.to_numpy()] = number.to_numpy()
@@ -136,7 +137,7 @@ def _count_grams(blocks: DataFrame, packing: cf.Packing, shard_bits: int, least:
         return pa.table(dict(zip(("first", "second", "third", "a"), columns)))
 
     return (
-        blocks.select("tokens", "numbers")
+        blocks.select("n_tokens", "tokens", "numbers")
         .mapInArrow(count, "shard long, filter binary")
         .groupBy("shard")
         .applyInArrow(merge, "first long, second long, third long, a long")

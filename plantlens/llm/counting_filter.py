@@ -3,8 +3,8 @@
 An n-gram of up to three word numbers is packed into two halves of equal width and scrambled by an
 invertible permutation, so that n-grams spread evenly.  The leading bits, the quotient, are not
 stored with each entry: one bitmap says which quotients occur, another where the run of each ends.
-The full rest is stored, so the n-gram can be told exactly, followed by its count.  Entries
-are sorted, which makes merging filters a merge of sorted lists.
+The full rest is stored, so the n-gram can be told exactly, and a count for those that occur more
+than once.  Entries are sorted, which makes merging filters a merge of sorted lists.
 """
 
 from __future__ import annotations
@@ -93,6 +93,11 @@ class _Reader:
         return wide.view("<u8").ravel()
 
 
+def _moved(width: int, below: int) -> int:
+    """Bits of the second half to store with the first, so that neither wastes part of a byte."""
+    return width % 8 if below + width % 8 <= 64 else 0
+
+
 def pack(width: int, shard_bits: int, high: np.ndarray, rest: np.ndarray, count: np.ndarray) -> bytes:
     """The filter of sorted entries that agree in the first ``shard_bits`` bits."""
     bits = min(width - shard_bits, len(high).bit_length())
@@ -101,16 +106,21 @@ def pack(width: int, shard_bits: int, high: np.ndarray, rest: np.ndarray, count:
     occupied = np.zeros(1 << bits, np.uint8)
     occupied[quotient] = 1
     ends = np.r_[quotient[1:] != quotient[:-1], True]
-    large = count >= ESCAPE
+    moved = _moved(width, below)
+    kept = np.uint64(width - moved)
+    above = (high & np.uint64((1 << below) - 1)) << np.uint64(moved) | rest >> kept
+    repeated = count[count > 1]
+    large = repeated >= ESCAPE
     return b"".join(
         (
             np.array([len(high), bits], "<u8").tobytes(),
             np.packbits(occupied).tobytes(),
             np.packbits(ends).tobytes(),
-            _to_bytes(high & np.uint64((1 << below) - 1), below),
-            _to_bytes(rest, width),
-            np.where(large, ESCAPE, count).astype(np.uint8).tobytes(),
-            count[large].astype("<u8").tobytes(),
+            _to_bytes(above, below + moved),
+            _to_bytes(rest & np.uint64((1 << int(kept)) - 1), int(kept)),
+            np.packbits(count > 1).tobytes(),
+            np.where(large, ESCAPE, repeated).astype(np.uint8).tobytes(),
+            repeated[large].astype("<u8").tobytes(),
         )
     )
 
@@ -123,9 +133,15 @@ def unpack(width: int, shard_bits: int, shard: int, data: bytes):
     quotients = np.flatnonzero(reader.bits(1 << bits)).astype(np.uint64)
     ends = reader.bits(size).astype(np.int64)
     own = quotients[np.cumsum(ends) - ends]
-    high = np.uint64(shard << (width - shard_bits)) | own << np.uint64(below) | reader.numbers(size, below)
-    rest = reader.numbers(size, width)
-    count = reader.take(size).astype(np.int64)
-    large = count == ESCAPE
-    count[large] = reader.take(8 * int(large.sum())).view("<u8")
+    moved = _moved(width, below)
+    kept = np.uint64(width - moved)
+    above = reader.numbers(size, below + moved)
+    high = np.uint64(shard << (width - shard_bits)) | own << np.uint64(below) | above >> np.uint64(moved)
+    rest = (above & np.uint64((1 << moved) - 1)) << kept | reader.numbers(size, int(kept))
+    count = np.ones(size, np.int64)
+    more = np.flatnonzero(reader.bits(size))
+    repeated = reader.take(len(more)).astype(np.int64)
+    large = repeated == ESCAPE
+    repeated[large] = reader.numbers(int(large.sum()), 64)
+    count[more] = repeated
     return high, rest, count
