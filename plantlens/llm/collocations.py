@@ -24,6 +24,7 @@ LEAST, KEEP = 10, 2_000
 BLOCK_BYTES = 1 << 23
 SEGMENT_BYTES = 1 << 20
 NUMBER_GROUPS = 4_096
+RANK_GROUPS = 16
 TASK_GRAMS = 1 << 20
 SHARD_GRAMS = 1 << 20
 
@@ -235,12 +236,17 @@ def collocations(docs: DataFrame, *, least: int = LEAST, keep: int = KEEP) -> Da
             F.struct(_score("a", "l2", "r2").alias("score"), F.lit(2).alias("cut"), F.col("l2").alias("l"), F.col("r2").alias("r")),
         ),
     )
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    scored = spelled.select("lang", "phrase", "a", cuts.alias("cut")).select(
+        "lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS)).alias("group"), "phrase", "a", "cut.l", "cut.r", "cut.score"
+    )
+
+    def best(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= keep)
+
+    # Ranking within groups first leaves a bounded number of phrases for the task of a language.
     return (
-        spelled.select("lang", "phrase", "a", cuts.alias("cut"))
-        .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(best_first).cast("long"))
-        .where(F.col("rank") <= keep)
+        best(best(scored, "lang", "group"), "lang")
         .join(totals, "lang")
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )
