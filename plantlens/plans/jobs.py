@@ -32,7 +32,9 @@ from plantlens.operators.staging import stage_dimensions as _stage_dimensions
 from plantlens.plans import marts, refresh, supplier_history
 from plantlens.plans.model import Model
 from plantlens.session import default_store_root
-from plantlens.sources.raw import Tables, load_raw_tables as _load_raw_tables
+from plantlens.sources.raw import Tables
+from plantlens.sources.raw import load_csv_seeds as _load_csv_seeds
+from plantlens.sources.raw import load_raw_tables as _load_raw_tables
 from plantlens.sources.store import MartStore, export_csv
 from plantlens.streaming import streams
 
@@ -381,6 +383,11 @@ def load_raw_tables(spark, data_dir):
     return _load_raw_tables(spark, data_dir, run_store(spark, data_dir, "raw"))
 
 
+def load_csv_seeds(spark, csv_dir):
+    """Load a folder of header CSV files, ``<table>.csv`` each, and report on every column."""
+    return _load_csv_seeds(spark, csv_dir, run_store(spark, csv_dir, "seeds"))
+
+
 def build_marts(spark, data_dir):
     return marts.build_marts(Tables(spark, data_dir), store_for(spark, data_dir))
 

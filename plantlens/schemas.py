@@ -55,6 +55,8 @@ RAW_DDL = {
 }
 
 RAW_TABLES = tuple(RAW_DDL)
+# The tables that a plant delivers once as files; supplier extracts keep arriving from the master system.
+SEED_TABLES = tuple(name for name in RAW_TABLES if name != "supplier_extracts")
 RAW_SCHEMAS = {name: _schema(ddl) for name, ddl in RAW_DDL.items()}
 
 DIMENSIONS = (

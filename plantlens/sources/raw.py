@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from plantlens.schemas import RAW_SCHEMAS, RAW_TABLES, SEED_TABLES
 
 
 class SchemaMismatchError(ValueError):
@@ -44,21 +44,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+# One form for reading and writing: a header line, NULL as an empty field, quotes doubled, text as it is.
+CSV_FORM = {
+    "header": "true",
+    "nullValue": "",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw header CSV with its declared schema.
+    """Read one raw header CSV, a file or a folder of part files, with its declared schema.
 
-    An empty field is NULL; a header that names other columns, or a value that
-    does not parse as its declared type, fails the read (FAILFAST).
+    An empty field, quoted or not, is NULL; other text stays as it is, line breaks
+    included.  A header that names other columns, or a value that does not parse
+    as its declared type, fails the read (FAILFAST).  Since a quoted line break can
+    stand anywhere, one task reads one file: large tables should come in many files.
     """
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(table_path(data_dir, name, "csv"))
-    )
+    path = table_path(data_dir, name, "csv")
+    declared = RAW_SCHEMAS[name]
+    reader = spark.read.options(**CSV_FORM).option("multiLine", True)
+    # Spark compares the headers of all files itself, but takes other capitals for the same name.
+    found = reader.csv(path).columns
+    if found != declared.fieldNames():
+        raise SchemaMismatchError(f"{name}: header {found} differs from the declared {declared.fieldNames()}")
+    return reader.schema(declared).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -108,6 +121,59 @@ def load_report(tables: Mapping[str, DataFrame], names: Iterable[str] = RAW_TABL
     return out
 
 
+def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of every table, all exact.
+
+    Cells are counted by table, column and value, so no column gathers in one task
+    and repeated values are added up before they are shuffled.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    cells = None
+    for name, df in tables.items():
+        # Adding zero makes -0.0 the same text as 0.0.
+        text = [
+            (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name))
+            .cast("string")
+            .alias(f.name)
+            for f in df.schema.fields
+        ]
+        part = df.select(*text).unpivot([], df.columns, "column_name", "value")
+        part = part.select(F.lit(name).alias("table_name"), "column_name", "value")
+        cells = part if cells is None else cells.unionByName(part)
+    counted = (
+        cells.groupBy("table_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    # A table without rows has no cells, but its columns belong in the report.
+    every = spark.createDataFrame(
+        [(name, column) for name, df in tables.items() for column in df.columns],
+        "table_name string, column_name string",
+    )
+    return every.join(counted, ["table_name", "column_name"], "left").fillna(0)
+
+
+def load_csv_seeds(
+    spark: SparkSession, csv_dir: str, store, names: Iterable[str] = SEED_TABLES, parallel_jobs: int = 4
+) -> DataFrame:
+    """Load header CSV files, publish each table typed, and report on every column.
+
+    Nothing is reported unless all tables could be read to the end.
+    """
+    seeds = read_seeds(spark, csv_dir)
+    frames = {name: seeds[name] for name in names}
+    store.ensure()
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(lambda name: store.write(f"raw_{name}", frames[name]), frames))
+    loaded = {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(e.path) for name, e in zip(frames, written)}
+    return column_report(loaded)
+
+
 def load_raw_tables(
     spark: SparkSession, data_dir: str, store, fmt: str = "parquet", parallel_jobs: int = 4
 ) -> DataFrame:

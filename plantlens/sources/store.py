@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plantlens.sources.raw import CSV_FORM
+
 log = logging.getLogger(__name__)
 
 MANIFEST_DDL = (
@@ -218,6 +220,11 @@ class MartStore:
         return out
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of header CSV files in the form that the raw readers take."""
+    df.write.mode("errorifexists").options(**CSV_FORM).option("emptyValue", '""').csv(path)
+
+
 def export_csv(
     store: MartStore,
     names: Iterable[str],
@@ -248,18 +255,7 @@ def export_csv(
         df = spark.read.parquet(entry.path)
         obs = Observation(f"csv_{name}_{run}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        (
-            observed.write.mode("errorifexists")
-            .option("header", True)
-            .option("nullValue", "")
-            .option("emptyValue", '""')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .csv(f"{out_dir.rstrip('/')}/{run}/{name}")
-        )
+        write_csv(observed, f"{out_dir.rstrip('/')}/{run}/{name}")
         return name, int(obs.get["n"])
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
