@@ -29,7 +29,7 @@ from plantlens.operators import (
 from plantlens.operators.oee import downtime_by_run as _downtime_by_run
 from plantlens.operators.oee import oee_by_shift as _oee_by_shift
 from plantlens.operators.staging import stage_dimensions as _stage_dimensions
-from plantlens.plans import marts, refresh, supplier_history
+from plantlens.plans import incremental, marts, refresh, supplier_history
 from plantlens.plans.model import Model
 from plantlens.session import default_store_root
 from plantlens.sources.raw import Tables
@@ -432,6 +432,17 @@ def refresh_health(spark, data_dir):
     return quality.refresh_health(steps, run_data_tests(spark, data_dir)).crossJoin(newest)
 
 
+def incremental_oee_refresh(spark, data_dir, run_id=None, months_per_batch=6):
+    """Bring the daily OEE mart up to date from the runs and downtime of a folder, by period.
+
+    Called again with the same ``run_id``, it skips the periods already merged.
+    """
+    t = Tables(spark, data_dir)
+    store = run_store(spark, data_dir, "incremental", run_id)
+    batches = incremental.batches_by_date(t["fact_production_run"], t["fact_downtime"], months_per_batch)
+    return incremental.refresh(store, batches, t["dim_line"])
+
+
 # streaming; each run keeps its progress and results in a folder of its own
 def _stream_root(spark, data_dir, purpose, run_id):
     return run_store(spark, data_dir, f"streams/{purpose}", run_id)

@@ -22,7 +22,7 @@ from plantlens.operators.oee import downtime_by_run
 from plantlens.operators.staging import stage_deliveries, stage_downtime
 from plantlens.operators.supply import delivery_stats, derive_shortages
 from plantlens.plans import incremental
-from plantlens.schemas import MART_SCHEMAS, RAW_SCHEMAS
+from plantlens.schemas import RAW_SCHEMAS
 from plantlens.sources.store import MartStore
 
 
@@ -147,4 +147,4 @@ def stream_oee_daily(
         incremental.merge_batch(store, f"stream-{epoch_id}", batch_runs, events, lines)
 
     _run(feed.writeStream.foreachBatch(apply), checkpoint)
-    return store.read_or_empty(incremental.MART, MART_SCHEMAS[incremental.MART])
+    return incremental.read_mart(store)

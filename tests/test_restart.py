@@ -8,13 +8,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from plantlens import sqlspec
 from plantlens.operators.staging import stage_deliveries
 from plantlens.operators.supply import delivery_stats
-from plantlens.plans import incremental
+from plantlens.plans import incremental, jobs
 from plantlens.plans.refresh import Refresh
 from plantlens.sources.store import MartStore
 from plantlens.streaming import streams
 from rows import delivery, downtime, line, run, table
+from sqlcheck import assert_same
 
 
 def rows_of(df):
@@ -65,23 +67,70 @@ def test_downtime_stream_counts_late_events(spark):
     assert rows_of(out) == [("R1", 27, 27 * 45.0)]
 
 
-@pytest.mark.parametrize("by_month", [False, True])
-def test_incremental_batch_replay_changes_nothing(spark, by_month):
+def files(root):
+    found = {}
+    for folder, _, names in os.walk(root):
+        found |= {os.path.join(folder, n): os.stat(os.path.join(folder, n)).st_mtime_ns for n in names}
+    return found
+
+
+def test_incremental_batch_replay_changes_nothing(spark):
     st = MartStore(spark, tempfile.mkdtemp(prefix="plantlens-inc-"))
     lines = table(spark, "dim_line", [line("L1")])
     b1_runs = table(spark, "fact_production_run", [run("R1", "M1", "L1", 300), run("R2", "M1", "L1", 320)])
     b1_events = table(spark, "fact_downtime", [downtime("D9", "R3", "M1", 30)])  # its run comes later
     b2_runs = table(spark, "fact_production_run", [run("R3", "M1", "L1", 310), run("R1", "M1", "L1", 300, date=dt.date(2024, 2, 1))])
     b2_events = table(spark, "fact_downtime", [downtime("D1", "R1", "M1", 20)])
-    incremental.merge_batch(st, "b1", b1_runs, b1_events, lines, by_month=by_month)
-    once = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines, by_month=by_month)
-    twice = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines, by_month=by_month)
-    assert rows_of(once) == rows_of(twice)
-    by_day = {r.run_date: r for r in once.collect()}
+    incremental.merge_batch(st, "b1", b1_runs, b1_events, lines)
+    once = rows_of(incremental.merge_batch(st, "b2", b2_runs, b2_events, lines))
+    before = files(st.root)
+    twice = incremental.merge_batch(st, "b2", b2_runs, b2_events, lines)
+    assert rows_of(twice) == once and files(st.root) == before
+    by_day = {r.run_date: r for r in twice.collect()}
     assert by_day[dt.date(2024, 3, 1)].downtime_minutes == 50
     assert by_day[dt.date(2024, 2, 1)].downtime_minutes == 20
 
 
+def test_interrupted_batch_runs_again(spark, monkeypatch):
+    st = MartStore(spark, tempfile.mkdtemp(prefix="plantlens-inc-"))
+    lines = table(spark, "dim_line", [line("L1")])
+    runs = table(spark, "fact_production_run", [run("R1", "M1", "L1", 300)])
+    events = table(spark, "fact_downtime", [downtime("D1", "R1", "M1", 20)])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(st, "write", stop)  # everything but the record of the batch is written
+        with pytest.raises(RuntimeError):
+            incremental.merge_batch(st, "b1", runs, events, lines)
+    (row,) = incremental.merge_batch(st, "b1", runs, events, lines).collect()
+    assert (row.units_produced, row.downtime_minutes, row.planned_runtime_min) == (300, 20, 480)
+
+
+def test_batch_leaves_other_months_alone(spark):
+    st = MartStore(spark, tempfile.mkdtemp(prefix="plantlens-inc-"))
+    lines = table(spark, "dim_line", [line("L1"), line("L2")])
+    months = [dt.date(2024, m, 5) for m in range(1, 7)]
+    runs = [run(f"R{m}{n}", "M1", n, 300, date=d) for m, d in enumerate(months) for n in ("L1", "L2")]
+    none = table(spark, "fact_downtime", [])
+    incremental.merge_batch(st, "all", table(spark, "fact_production_run", runs), none, lines)
+    before, rows = files(f"{st.root}/{incremental.MART}"), rows_of(incremental.read_mart(st))
+    late = table(spark, "fact_downtime", [downtime("D1", "R2L1", "M1", 48, date=months[4])])
+    after = incremental.merge_batch(st, "late", table(spark, "fact_production_run", []), late, lines)
+    changed = set(files(f"{st.root}/{incremental.MART}").items()) ^ set(before.items())
+    parts = {path for path, _ in changed if path.endswith(".parquet")}
+    assert parts and all("run_month=2024-03" in path for path in parts)
+    assert len(set(rows_of(after)) - set(rows)) == 1
+
+
+@pytest.mark.parametrize("months", [3, 40])
+def test_result_does_not_depend_on_batches(spark, data_root, months):
+    data_dir = os.path.join(data_root, "odd")
+    merged = jobs.incremental_oee_refresh(spark, data_dir, months_per_batch=months)
+    assert_same(merged, data_dir, sqlspec.statement("oee_daily"))
+
+
 def test_daily_refresh_gates_and_restarts(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     root = tempfile.mkdtemp(prefix="plantlens-refresh-")
