@@ -450,12 +450,12 @@ def _stream_root(spark, data_dir, purpose, run_id):
 
 def streaming_downtime_by_run(spark, data_dir, run_id=None):
     store = _stream_root(spark, data_dir, "downtime_by_run", run_id)
-    return streams.stream_downtime_by_run(spark, data_dir, store, f"{store.root}/_checkpoint")
+    return streams.stream_downtime_by_run(spark, data_dir, f"{store.root}/_checkpoint")
 
 
 def streaming_delivery_stats(spark, data_dir, run_id=None):
     store = _stream_root(spark, data_dir, "delivery_stats", run_id)
-    return streams.stream_delivery_stats(spark, data_dir, store, f"{store.root}/_checkpoint")
+    return streams.stream_delivery_stats(spark, data_dir, f"{store.root}/_checkpoint")
 
 
 def streaming_shortage_detection(spark, data_dir, run_id=None):

@@ -1,22 +1,19 @@
 """Structured Streaming jobs over raw table files as they land.
 
 Each job reads its feeds with ``readStream`` (file sources process files in
-arrival order and remember which ones they have read in the checkpoint), keeps
-its running state in Spark's state store, and publishes results through
-``foreachBatch`` into the versioned store.  Every publish records the
-micro-batch id, so a micro-batch that Spark replays after a failure is not
-applied twice; with the checkpoint this gives a result that neither loses nor
-repeats rows across restarts.  No watermark is set: late rows must still
-count, so state is kept for every key.
+arrival order and remember which ones they have read in the checkpoint).  Running
+sums stay in Spark's state store and are read from there; the OEE mart is merged
+by ``foreachBatch``, which records each micro-batch, so one that Spark replays after
+a failure is not applied twice.  No row is lost or repeated across restarts.
+No watermark is set: late rows must still count, so state is kept for every key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantlens.operators.oee import downtime_by_run
 from plantlens.operators.staging import stage_deliveries, stage_downtime
@@ -40,54 +37,63 @@ def table_stream(
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
-def _upsert(store: MartStore, name: str, keys: Sequence[str]):
-    """A foreachBatch sink that replaces the rows of the batch's keys."""
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        tag = str(epoch_id)
-        if tag in store.tags(name):
-            return
-        previous = store.latest(name)
-        if previous is None:
-            merged = batch
-        else:
-            old = store.spark.read.parquet(previous.path)
-            changed = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
-            cond = None
-            for k in keys:
-                eq = old[k].eqNullSafe(changed[f"__{k}"])
-                cond = eq if cond is None else cond & eq
-            merged = old.join(changed, cond, "left_anti").unionByName(batch)
-        store.write(name, merged, tag=tag)
-
-    return apply
-
-
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def stream_downtime_by_run(
-    spark: SparkSession, source_dir: str, store: MartStore, checkpoint: str, name: str = "downtime_by_run"
-) -> DataFrame:
+def _running(sums: DataFrame, checkpoint: str) -> DataFrame:
+    """Keep grouped sums and counts current, and return them as of the last committed micro-batch.
+
+    The sums live in Spark's state store alone; its reader lists them, so no copy has to be
+    rewritten with every micro-batch.  The state of sums and counts is their value so far.
+    """
+    spark = sums.sparkSession
+    _run(sums.writeStream.outputMode("update").format("noop"), checkpoint)
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return spark.createDataFrame([], sums.schema)  # nothing has arrived yet
+    # The state names its values by function, so several may be called "sum"; a cast goes by position.
+    keys = len(state.schema["key"].dataType)
+    values = F.col("value").cast(T.StructType(sums.schema.fields[keys:])).alias("value")
+    return state.select("key", values).select("key.*", "value.*")
+
+
+def stream_downtime_by_run(spark: SparkSession, source_dir: str, checkpoint: str) -> DataFrame:
     """Running minutes and cost per run over both downtime feeds."""
     events = stage_downtime(
         table_stream(spark, source_dir, "fact_downtime"),
         table_stream(spark, source_dir, "fact_material_shortage_downtime"),
     )
-    agg = downtime_by_run(events)
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert(store, name, ["run_id"])), checkpoint)
-    return store.read_or_empty(name, agg.schema)
+    return _running(downtime_by_run(events), checkpoint)
 
 
-def stream_delivery_stats(
-    spark: SparkSession, source_dir: str, store: MartStore, checkpoint: str, name: str = "delivery_stats"
-) -> DataFrame:
-    """Per-supplier delivery count, late rate and delay spread over the delivery feed."""
-    agg = delivery_stats(stage_deliveries(table_stream(spark, source_dir, "fact_supplier_delivery")))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert(store, name, ["supplier_id"])), checkpoint)
-    return store.read_or_empty(name, agg.schema)
+def stream_delivery_stats(spark: SparkSession, source_dir: str, checkpoint: str) -> DataFrame:
+    """Per-supplier delivery count, late rate and delay spread over the delivery feed.
+
+    Kept as whole-number sums, from which rate and spread follow exactly.
+    """
+    deliveries = stage_deliveries(table_stream(spark, source_dir, "fact_supplier_delivery"))
+    delay = F.col("delay_days").cast("bigint")
+    sums = deliveries.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("total_deliveries"),
+        F.sum(1 - F.col("is_on_time")).alias("late"),
+        F.count("delay_days").alias("known"),
+        F.sum(delay).alias("delays"),
+        F.sum(delay * delay).alias("squares"),
+    )
+    whole = {c: F.col(c).cast("decimal(19, 0)") for c in ("known", "delays", "squares")}
+    spread = (whole["known"] * whole["squares"] - whole["delays"] * whole["delays"]).cast("double")
+    known = F.col("known").cast("double")
+    return _running(sums, checkpoint).select(
+        "supplier_id",
+        "total_deliveries",
+        (F.col("late") / F.col("total_deliveries")).alias("late_rate"),
+        F.when(F.col("known") > 1, F.sqrt(spread / (known * (known - 1)))).alias("delay_days_stddev"),
+    )
 
 
 def stream_shortages(

@@ -41,12 +41,11 @@ def test_stream_resumes_without_losing_or_repeating(spark):
     first = [delivery(f"DEL-{i}", "S1" if i % 3 else None, "M1", [0, 3, -1, None][i % 4]) for i in range(8)]
     second = [delivery(f"DEL-{i}", "S2", "M1", i % 5) for i in range(8, 14)] + first[:2]
     land(table(spark, "fact_supplier_delivery", first), landing, "fact_supplier_delivery-1.parquet")
-    st = MartStore(spark, f"{work}/store")
     ckpt = f"{work}/checkpoint"
-    streams.stream_delivery_stats(spark, landing, st, ckpt)
+    streams.stream_delivery_stats(spark, landing, ckpt)
     land(table(spark, "fact_supplier_delivery", second), landing, "fact_supplier_delivery-2.parquet")
-    after_restart = streams.stream_delivery_stats(spark, landing, st, ckpt)
-    again = streams.stream_delivery_stats(spark, landing, st, ckpt)
+    after_restart = streams.stream_delivery_stats(spark, landing, ckpt)
+    again = streams.stream_delivery_stats(spark, landing, ckpt)
     everything = table(spark, "fact_supplier_delivery", first + second)
     expected = delivery_stats(stage_deliveries(everything))
     assert rows_of(after_restart) == rows_of(expected)
@@ -59,11 +58,10 @@ def test_downtime_stream_counts_late_events(spark):
     events = [downtime("D1", "R1", "M1", 10), downtime("D1", "R1", "M1", 10), downtime("D2", None, "M1", 5)]
     land(table(spark, "fact_downtime", events), landing, "fact_downtime-1.parquet")
     land(table(spark, "fact_material_shortage_downtime", []), landing, "fact_material_shortage_downtime-1.parquet")
-    st = MartStore(spark, f"{work}/store")
-    streams.stream_downtime_by_run(spark, landing, st, f"{work}/checkpoint")
+    streams.stream_downtime_by_run(spark, landing, f"{work}/checkpoint")
     late = [downtime("D3", "R1", "M1", 7, date=dt.date(2024, 3, 9))]
     land(table(spark, "fact_downtime", late), landing, "fact_downtime-2.parquet")
-    out = streams.stream_downtime_by_run(spark, landing, st, f"{work}/checkpoint")
+    out = streams.stream_downtime_by_run(spark, landing, f"{work}/checkpoint")
     assert rows_of(out) == [("R1", 27, 27 * 45.0)]
 
 
@@ -159,4 +157,4 @@ def test_streams_over_an_empty_landing_folder(spark):
     lines = table(spark, "dim_line", [line("L1")])
     st = MartStore(spark, f"{work}/store")
     assert streams.stream_oee_daily(spark, landing, lines, st, f"{work}/c1").count() == 0
-    assert streams.stream_delivery_stats(spark, landing, st, f"{work}/c2").count() == 0
+    assert streams.stream_delivery_stats(spark, landing, f"{work}/c2").count() == 0
