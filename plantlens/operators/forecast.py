@@ -19,6 +19,7 @@ from plantlens.functions import round_half_away
 LOOKBACK_ROWS = 60
 HORIZON_DAYS = 30
 IDEAL_DAILY_UNITS = 350 * 3
+OEE_STEPS = 10_000
 
 
 def trailing_rows(df: DataFrame, keys: Sequence[str], order: str, n: int = LOOKBACK_ROWS) -> DataFrame:
@@ -142,34 +143,49 @@ def actual_vs_forecast(daily: DataFrame, forecast: DataFrame, as_of=None) -> Dat
     return actual.unionByName(ahead)
 
 
+def _running_fit(y: str) -> dict[str, Column]:
+    """Least-squares slope and centre of ``y`` on ``place`` from the sums before and after some rows.
+
+    The sums are whole numbers, so taking one from the other loses nothing.
+    """
+
+    def total(name: str) -> Column:
+        return F.col("sums")[f"{y}_{name}"] - F.coalesce(F.col("earlier")[f"{y}_{name}"], F.lit(0))
+
+    n, x, values = total("n"), total("x"), total("y")
+    slope = F.try_divide((n * total("xy") - x * values).cast("double"), (n * total("xx") - x * x).cast("double"))
+    return {f"{y}_slope": slope, f"{y}_x": F.try_divide(x, n), f"{y}_y": F.try_divide(values, n)}
+
+
 def forecast_backtest(daily: DataFrame, lookback: int = LOOKBACK_ROWS, horizon: int = HORIZON_DAYS) -> DataFrame:
     """How far the forecast would have missed, had it been made at each past month end.
 
     One row per line and month end with ``lookback`` daily rows on or before it and at least one
-    later row to compare with.  The trend at every row is a sliding fit over the rows up to it, so
-    later rows never change it.  A month without rows repeats the forecast of the last one.
+    later row to compare with.  A month without rows repeats the forecast of the last one.
+    The trend at a row comes from running sums up to it less those up to ``lookback`` rows
+    earlier, so the work per row does not grow with ``lookback``, and later rows never change it.
+    OEE counts with the four places that the daily mart keeps.
     """
     line = Window.partitionBy("line_id").orderBy("run_date")
-    latest = line.rowsBetween(1 - lookback, Window.currentRow)
-    place = F.row_number().over(line)
-    numbered = daily.select(
-        "line_id",
-        "run_date",
-        "oee",
-        F.col("units_produced").cast("double").alias("units"),
-        place.cast("double").alias("place"),
-        F.lead("run_date").over(line).alias("next_date"),
-    )
-    fits = numbered.select(
-        "line_id",
-        "run_date",
-        "next_date",
-        "place",
-        *[
-            fit(F.col(y), F.col("place")).over(latest).alias(f"{y}_{name}")
-            for y in ("oee", "units")
-            for name, fit in (("slope", F.regr_slope), ("intercept", F.regr_intercept))
-        ],
+    x = F.col("place")
+    sums = []
+    for y, value in (("oee", F.round(F.col("oee") * OEE_STEPS)), ("units", F.col("units_produced"))):
+        value = value.cast("bigint")
+        known = value.isNotNull()
+        for name, term in (
+            ("n", F.when(known, 1)),
+            ("x", F.when(known, x)),
+            ("y", value),
+            ("xy", x * value),
+            ("xx", F.when(known, x * x)),
+        ):
+            so_far = F.sum(term).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            sums.append(F.coalesce(so_far, F.lit(0)).alias(f"{y}_{name}"))
+    fits = (
+        daily.withColumn("place", F.row_number().over(line).cast("bigint"))
+        .select("line_id", "run_date", "place", F.lead("run_date").over(line).alias("next_date"), F.struct(*sums).alias("sums"))
+        .withColumn("earlier", F.lag("sums", lookback).over(line))
+        .select("line_id", "run_date", "place", "next_date", *[c.alias(n) for y in ("oee", "units") for n, c in _running_fit(y).items()])
     )
     month = F.make_interval(months=F.lit(1))
     month_ends = F.transform(
@@ -182,8 +198,8 @@ def forecast_backtest(daily: DataFrame, lookback: int = LOOKBACK_ROWS, horizon:
         .withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     )
     x = F.col("place") + 1 + F.col("h")
-    oee = _at(F.col("oee_intercept"), F.col("oee_slope"), x)
-    units = _at(F.col("units_intercept"), F.col("units_slope"), x)
+    oee = _at(F.col("oee_y"), F.col("oee_slope"), x - F.col("oee_x")) / OEE_STEPS
+    units = _at(F.col("units_y"), F.col("units_slope"), x - F.col("units_x"))
     ahead = made.select(
         F.col("line_id").alias("line"),
         "month_end",

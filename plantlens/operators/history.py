@@ -157,20 +157,30 @@ def as_of_join(
 ) -> DataFrame:
     """Attach to each fact the version of its key valid at ``at``.
 
-    An equi-join on the key with the validity range as an extra condition;
-    versions of one key never overlap, so each fact matches at most once and
-    the row count is kept.  Facts with no valid version get NULLs.
+    Versions and facts of a key are sorted together by time and the latest version is carried
+    along, so a fact costs the same however many versions its key has.  A version is repeated in
+    each month in which it is valid; so one task handles a month of a key, not all of its
+    facts.  Every fact is kept; those with no valid version get NULLs.
     """
-    h = history.select(
-        F.col(key).alias("__key"),
-        F.col("valid_from").alias("version_valid_from"),
-        F.col("valid_to").alias("__valid_to"),
-        *columns,
+    f = facts.select(F.struct("*").alias("fact"), F.col(key).alias("key"), at.alias("at"))
+    able = F.col("key").isNotNull() & F.col("at").isNotNull()
+    last = f.agg(F.max("at").alias("last"))
+    version = F.struct(*columns, F.col("valid_from").alias("version_valid_from"), F.col("valid_to"))
+    until = F.least(F.coalesce("valid_to", "last"), F.col("last"))
+    month = F.make_interval(months=F.lit(1))
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc(until, "month"), month)
+    versions = (
+        history.crossJoin(F.broadcast(last))
+        .where(F.col("valid_from") <= F.col("last"))
+        .select(F.col(key).alias("key"), F.col("valid_from").alias("at"), version.alias("version"), F.explode(months).alias("month"))
     )
-    f = facts.withColumn("__at", at)
-    cond = (
-        (f[key] == h["__key"])
-        & (h["version_valid_from"] <= f["__at"])
-        & (h["__valid_to"].isNull() | (f["__at"] < h["__valid_to"]))
+    merged = f.where(able).withColumn("month", F.trunc("at", "month")).unionByName(versions, allowMissingColumns=True)
+    # At the same time, a version comes before the facts that it holds for.
+    so_far = Window.partitionBy("key", "month").orderBy("at", F.col("version").isNull())
+    found = merged.withColumn("found", F.last("version", ignorenulls=True).over(so_far)).where("fact is not null")
+    valid = F.col("found.valid_to").isNull() | (F.col("at") < F.col("found.valid_to"))
+    return (
+        found.select("fact", F.when(valid, F.col("found")).alias("found"))
+        .unionByName(f.where(~able).select("fact"), allowMissingColumns=True)
+        .select("fact.*", *[f"found.{c}" for c in columns], "found.version_valid_from")
     )
-    return f.join(h, cond, "left").select(*facts.columns, *columns, "version_valid_from")

@@ -127,20 +127,20 @@ def price_downtime(events: DataFrame, rates: Mapping[str, float] = REASON_RATES_
     """Each event priced at the fixed rate of its cleaned reason code.
 
     The rates are a literal map evaluated inside the generated code, so no join
-    is needed.  An unknown or NULL code fails the job.
+    is needed.  An unknown or NULL code fails every job that reads the code or a price.
     """
-    code = clean_reason(F.col("reason_code"))
-    rate = _rate_map(rates)[code]
-    checked = F.when(
-        rate.isNull(),
+    cleaned = clean_reason(F.col("reason_code"))
+    code = F.when(
+        _rate_map(rates)[cleaned].isNull(),
         F.raise_error(F.concat(F.lit("unknown downtime reason code: "), F.coalesce(F.col("reason_code"), F.lit("NULL")))),
-    ).otherwise(rate)
+    ).otherwise(cleaned)
+    rate = _rate_map(rates)[code]
     return events.select(
         "downtime_id",
         code.alias("reason_code"),
         "duration_minutes",
-        checked.cast("double").alias("rate_usd_per_min"),
-        (F.col("duration_minutes").cast("double") * checked.cast("double")).alias("priced_cost_usd"),
+        rate.cast("double").alias("rate_usd_per_min"),
+        (F.col("duration_minutes").cast("double") * rate.cast("double")).alias("priced_cost_usd"),
         F.col("cost_impact_usd").alias("recorded_cost_usd"),
     )
 

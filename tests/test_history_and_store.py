@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from plantlens.operators import history, quality, supply
+from plantlens.operators import forecast, history, quality, reports, supply
 from plantlens.operators.staging import stage_deliveries
 from plantlens.plans import supplier_history
 from plantlens.plans.jobs import data_test_inputs
@@ -114,6 +114,41 @@ def test_as_of_join_keeps_rows(spark):
     assert got == {"D0": None, "D1": "Tier 1", "D2": "Tier 2", "D3": None}
 
 
+def test_as_of_join_with_many_versions_over_months(spark):
+    def version(start, end, tier):
+        return ("S1", f"T{tier}", 0.5, start, end)
+
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=12 * n) for n in range(400)]
+    # Made-up history: a version every half day, then none for a while, then an open one.
+    made_up = [version(a, b, n) for n, (a, b) in enumerate(zip(days, days[1:]))]
+    made_up.append(version(days[-1] + dt.timedelta(days=70), None, "open"))
+    h = spark.createDataFrame(
+        made_up, "supplier_id string, tier string, on_time_delivery_rate double, valid_from timestamp, valid_to timestamp"
+    )
+    times = [days[0] - dt.timedelta(days=40), *[d + dt.timedelta(hours=n % 12) for n, d in enumerate(days)], days[-1] + dt.timedelta(days=200), None]
+    facts = spark.createDataFrame([(n, s, t, "x") for n, t in enumerate(times) for s in ("S1", "S2", None)], "n int, supplier_id string, t timestamp, tier_was string")
+    expected = {}
+    for n, t in enumerate(times):
+        held = [v[1] for v in made_up if t and v[3] <= t and (v[4] is None or t < v[4])]
+        expected |= {(n, "S1"): held[0] if held else None, (n, "S2"): None, (n, None): None}
+    out = history.as_of_join(facts, h, F.col("t"))
+    assert out.columns == ["n", "supplier_id", "t", "tier_was", "tier", "on_time_delivery_rate", "version_valid_from"]
+    assert {(r.n, r.supplier_id): r.tier for r in out.collect()} == expected
+
+
+def test_backtest_is_exact_for_long_histories(spark):
+    # A made-up line with a steady trend, ten thousand rows long: the forecast must go on along it.
+    n = 10_000
+    daily = spark.range(n).selectExpr(
+        "'L1' as line_id", "date_add(date'1990-01-01', int(id)) as run_date",
+        "round(0.0001 * (id % 5000), 4) as oee", "1000 + 3 * id as units_produced",
+    )
+    rows = forecast.forecast_backtest(daily, lookback=60).where("throughput_mae is not null").collect()
+    assert len(rows) > 300
+    # Day h is read at h + 1, which is one step of 3 units further along.
+    assert all(abs(r.throughput_mae - 3) < 1e-6 for r in rows)
+
+
 def test_store_keeps_previous_version_when_a_write_fails(spark):
     st = store(spark)
     first = spark.range(3).withColumnRenamed("id", "x")
@@ -186,8 +221,9 @@ def test_price_downtime_rejects_unknown_code(spark):
     )
     priced = supply.price_downtime(events)
     assert priced.filter(F.col("downtime_id") == "D1").first().priced_cost_usd == 450.0
-    with pytest.raises(Exception):
-        priced.collect()
+    for wanted in (priced, priced.select("reason_code"), reports.downtime_by_reason(priced)):
+        with pytest.raises(Exception, match="COFFEE_BREAK"):
+            wanted.collect()
 
 
 def test_spot_values(spark):
