@@ -170,7 +170,7 @@ def batches_by_date(
 
     For catching up on a long history.  Rows without a date come with the first batch.
     """
-    month = F.year("date") * 12 + F.month("date")
+    month = F.year("date") * 12 + F.month("date") - 1
     number = F.coalesce(F.floor(month / months_per_batch), F.lit(0).cast("bigint"))
     dated = runs.select(number.alias("n")).union(machine_events.select(number.alias("n")))
     for n in sorted(_values(dated, "n")):  # as many as the calendar has periods

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plantlens.operators import forecast as fc
 from plantlens.operators import (
+    dashboard,
     history,
     losses,
     quality,
@@ -247,7 +248,7 @@ def forecast_backtest(spark, data_dir):
 
 
 def actual_vs_forecast(spark, data_dir):
-    m = _model(spark, data_dir)
+    m = _model(spark, data_dir).settle("daily")
     return fc.actual_vs_forecast(m.daily, m.forecast)
 
 
@@ -269,10 +270,24 @@ def worst_line(spark, data_dir):
 
 
 def executive_kpis(spark, data_dir):
-    m = _model(spark, data_dir)
+    m = _model(spark, data_dir).settle("daily")
     return reports.executive_kpis(m.benchmark, m.totals, m.failure_rate, m.top)
 
 
+def dashboard_data_refresh(
+    spark,
+    data_dir,
+    persona="Procurement",
+    severities=(12, 33),
+    gains=(0.7, 4.2),
+    outage_hours=(10, 30),
+):
+    """The figures of all dashboard pages, replaced in full for this persona and these settings."""
+    m = _model(spark, data_dir).settle("daily", "machine_scores", "supplier_scores")
+    figures = dashboard.dashboard_figures(m, persona, severities, gains, outage_hours)
+    return store_for(spark, data_dir).publish("dashboard_data", figures)
+
+
 def supplier_failure_impact(spark, data_dir):
     return _model(spark, data_dir).supplier_impact
 
@@ -328,7 +343,8 @@ def data_test_inputs(m: Model) -> dict[str, DataFrame]:
 
 
 def run_data_tests(spark, data_dir):
-    return quality.run_checks(data_test_inputs(_model(spark, data_dir)))
+    marts = _model(spark, data_dir).settle("daily", "machine_scores", "supplier_scores")
+    return quality.run_checks(data_test_inputs(marts))
 
 
 def validate_runs_quarantine(spark, data_dir):
@@ -432,7 +448,7 @@ def refresh_health(spark, data_dir):
     return quality.refresh_health(steps, run_data_tests(spark, data_dir)).crossJoin(newest)
 
 
-def incremental_oee_refresh(spark, data_dir, run_id=None, months_per_batch=6):
+def incremental_oee_refresh(spark, data_dir, run_id=None, months_per_batch=12):
     """Bring the daily OEE mart up to date from the runs and downtime of a folder, by period.
 
     Called again with the same ``run_id``, it skips the periods already merged.

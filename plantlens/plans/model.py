@@ -8,6 +8,7 @@ requested output as a whole, pruning columns to the scans.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,16 @@ class Model:
     def from_dir(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Model:
         return cls(Tables(spark, data_dir, fmt))
 
+    def settle(self, *names: str) -> Model:
+        """Compute some marts now and keep them, so that all that builds on them reads the result.
+
+        They are stored as checkpoints in the shared folder, side by side.
+        """
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            kept = pool.map(lambda name: getattr(self, name).checkpoint(), names)
+            self.__dict__.update(zip(names, kept))
+        return self
+
     def dim(self, name: str) -> DataFrame:
         return stage_dimension(self.tables[name], name)
 

@@ -271,3 +271,10 @@ def test_windows_are_partitioned_or_cut_first(spark, data_root):
     assert "TakeOrderedAndProject(limit=10" in top
     for df in (m.daily, m.machine_scores, m.supplier_scores):
         assert "Window [" not in _plan(df)
+
+
+def test_reports_on_stored_marts_scan_the_runs_once(spark, data_root):
+    m = Model(Tables(spark, os.path.join(data_root, "sf0.001"))).settle("daily", "machine_scores", "supplier_scores")
+    for df in (m.forecast, m.benchmark, m.totals, m.top):
+        assert not any("fact_" in path for path in df.inputFiles())
+    assert _plan(quality.run_checks(data_test_inputs(m))).count("fact_production_run.parquet") == 1
