@@ -61,7 +61,8 @@ def duplicate_groups(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
         ).alias("best"),
         text_digest(F.col("text")).alias("digest"),
     ).checkpoint()  # the row numbers must not change between the passes
-    frequent = frequent_groups(rows, support)
+    # Which digests are named depends on the order of the rows, and both branches must agree on them.
+    frequent = frequent_groups(rows, support).checkpoint()
     mine = F.col("best").alias("mine")
     settled = rows.select("digest", mine).join(F.broadcast(frequent), "digest")
     group = Window.partitionBy("digest")

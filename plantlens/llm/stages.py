@@ -6,6 +6,8 @@ Every stage takes (spark, docs, folder), where ``docs`` has ``doc_id``, ``text``
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,25 @@ from plantlens.llm import bpe, exact_dedup, language, mixing, near_dedup
 from plantlens.llm.queries import in_training_fold
 
 REPETITION_LIMIT = 1.5
+KEPT_LANGUAGES = ("en",)
+
 
+def identify_language(
+    spark: SparkSession, docs: DataFrame, folder: str, languages: Collection[str] | None = KEPT_LANGUAGES
+) -> DataFrame:
+    """Keep documents whose text reads as one of ``languages``, whatever their ``lang`` says.
 
-def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language (no text or no letter); the others stay as they are."""
+    None keeps every language.  Documents without text or without any letter always go.  Languages that
+    no labelled document taught cannot be told, so if none of ``languages`` was, the others stay.
+    """
     model = language.train(docs.where(in_training_fold()))
-    if not model.languages:  # nothing to learn from says nothing about a text
+    wanted = set(model.languages if languages is None else languages) & set(model.languages)
+    if not wanted:
         return docs.where(language.has_letter(F.col("text")))
     named = docs.select(
         F.struct("*").alias("doc"), language.predict(F.col("text"), model, spark).alias("found")
     )
-    return named.where(F.col("found.lang") != language.UNDETERMINED).select("doc.*")
+    return named.where(F.col("found.lang").isin(*wanted)).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
