@@ -1,6 +1,6 @@
 """Column helpers shared by the operators."""
 
-from plantlens.functions.numeric import ratio, round_half_away
+from plantlens.functions.numeric import ratio, round_half_away, sample_deviation
 from plantlens.functions.rules import (
     MACHINE_ACTIONS,
     MONITOR_ACTION,
@@ -18,5 +18,6 @@ __all__ = [
     "action_for",
     "ratio",
     "round_half_away",
+    "sample_deviation",
     "tier_for",
 ]

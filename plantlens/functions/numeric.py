@@ -22,3 +22,13 @@ def round_half_away(col: Column, places: int) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double; NULL when the divisor is zero or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def sample_deviation(count: str, total: str, squares: str) -> Column:
+    """Sample standard deviation from a count and whole-number sums; NULL below two values.
+
+    The difference that doubles would lose digits in is taken exactly.
+    """
+    n, x, xx = (F.col(c).cast("decimal(19, 0)") for c in (count, total, squares))
+    known = F.col(count).cast("double")
+    return F.when(known > 1, F.sqrt((n * xx - x * x).cast("double") / (known * (known - 1))))

@@ -57,13 +57,16 @@ def machine_reliability(
         F.avg("units_produced").alias("units_mean"),
     )
     base = machines.select("machine_id", "line_id", "machine_type").join(stats, "machine_id", "left")
+    return reliability_ratios(base, "machine_id", "line_id", "machine_type")
+
+
+def reliability_ratios(base: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` with counts, MTBF, frequency and CV from the sums of each row."""
     runs_n = F.coalesce(F.col("total_runs"), F.lit(0)).cast("bigint")
     fails_n = F.coalesce(F.col("total_failures"), F.lit(0)).cast("bigint")
     planned = F.col("total_planned_minutes")
     return base.select(
-        "machine_id",
-        "line_id",
-        "machine_type",
+        *keys,
         runs_n.alias("total_runs"),
         fails_n.alias("total_failures"),
         planned.alias("total_planned_minutes"),
@@ -79,7 +82,7 @@ def machine_reliability(
     )
 
 
-def machine_risk_components(reliability: DataFrame) -> DataFrame:
+def machine_risk_components(reliability: DataFrame, within: str | None = None) -> DataFrame:
     """The four min-max scaled components; MTBF is inverted (long MTBF = low risk)."""
     return minmax_normalize(
         reliability,
@@ -90,6 +93,7 @@ def machine_risk_components(reliability: DataFrame) -> DataFrame:
             "total_downtime_minutes": "repair_history_norm",
         },
         invert=("mtbf_minutes",),
+        within=within,
     )
 
 

@@ -20,19 +20,23 @@ def minmax_normalize(
     df: DataFrame,
     cols: Mapping[str, str],
     invert: Iterable[str] = (),
+    within: str | None = None,
 ) -> DataFrame:
     """Add ``out = (x - min) / (max - min)`` for each ``x -> out`` in ``cols``.
 
     The result is NULL when x is NULL or the column is constant (max = min);
-    for a name in ``invert`` it is 1 minus the scaled value.  Bounds skip NULLs.
+    for a name in ``invert`` it is 1 minus the scaled value.  Bounds skip NULLs, and are
+    taken over all rows or, given ``within``, over those with the same value there.
     """
     flipped = set(invert)
     bounds = []
     for i, src in enumerate(cols):
         bounds.append(F.min(src).alias(f"__lo{i}"))
         bounds.append(F.max(src).alias(f"__hi{i}"))
-    limits = df.agg(*bounds)
-    out = df.crossJoin(F.broadcast(limits))
+    if within is None:
+        out = df.crossJoin(F.broadcast(df.agg(*bounds)))
+    else:
+        out = df.join(df.groupBy(within).agg(*bounds), within)
     scaled = {}
     for i, (src, dst) in enumerate(cols.items()):
         lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")

@@ -80,7 +80,7 @@ def supplier_features(
     )
 
 
-def supplier_risk_components(features: DataFrame) -> DataFrame:
+def supplier_risk_components(features: DataFrame, within: str | None = None) -> DataFrame:
     return minmax_normalize(
         features,
         {
@@ -89,6 +89,7 @@ def supplier_risk_components(features: DataFrame) -> DataFrame:
             "critical_materials_sourced": "dependency_norm",
             "total_shortage_cost_usd": "impact_norm",
         },
+        within=within,
     )
 
 

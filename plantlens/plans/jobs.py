@@ -26,6 +26,7 @@ from plantlens.operators import (
     risks,
     scenarios,
     supply,
+    trend,
 )
 from plantlens.operators.oee import downtime_by_run as _downtime_by_run
 from plantlens.operators.oee import oee_by_shift as _oee_by_shift
@@ -209,6 +210,11 @@ def risk_tiers(spark, data_dir):
     return risks.risk_tiers(_model(spark, data_dir).register)
 
 
+def monthly_risk_trend(spark, data_dir):
+    m = _model(spark, data_dir)
+    return trend.monthly_risk_trend(m.machines, m.runs, m.suppliers, m.deliveries, m.materials, m.events)
+
+
 def persona_view(spark, data_dir, persona="Operations"):
     return risks.persona_view(_model(spark, data_dir).top, persona)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantlens.functions import sample_deviation
 from plantlens.operators.oee import downtime_by_run
 from plantlens.operators.staging import stage_deliveries, stage_downtime
 from plantlens.operators.supply import delivery_stats, derive_shortages
@@ -85,14 +86,11 @@ def stream_delivery_stats(spark: SparkSession, source_dir: str, checkpoint: str)
         F.sum(delay).alias("delays"),
         F.sum(delay * delay).alias("squares"),
     )
-    whole = {c: F.col(c).cast("decimal(19, 0)") for c in ("known", "delays", "squares")}
-    spread = (whole["known"] * whole["squares"] - whole["delays"] * whole["delays"]).cast("double")
-    known = F.col("known").cast("double")
     return _running(sums, checkpoint).select(
         "supplier_id",
         "total_deliveries",
         (F.col("late") / F.col("total_deliveries")).alias("late_rate"),
-        F.when(F.col("known") > 1, F.sqrt(spread / (known * (known - 1)))).alias("delay_days_stddev"),
+        sample_deviation("known", "delays", "squares").alias("delay_days_stddev"),
     )
 
 
