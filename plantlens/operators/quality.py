@@ -239,11 +239,6 @@ def quarantine_reasons(flagged: DataFrame) -> DataFrame:
     return flagged.select("run_id", F.explode("reasons").alias("reason")).distinct()
 
 
-def clean_runs(flagged: DataFrame) -> DataFrame:
-    """Rows that break no rule, in the raw columns."""
-    return flagged.filter(F.size("reasons") == 0).drop("reasons")
-
-
 def refresh_health(
     step_log: DataFrame, test_results: DataFrame, as_of=None, window_days: int = 30
 ) -> DataFrame:

@@ -33,6 +33,7 @@ from plantlens.operators.oee import oee_by_shift as _oee_by_shift
 from plantlens.operators.staging import stage_dimensions as _stage_dimensions
 from plantlens.plans import incremental, marts, refresh, supplier_history
 from plantlens.plans.model import Model
+from plantlens.schemas import MART_ORDER
 from plantlens.session import default_store_root
 from plantlens.sources.raw import Tables
 from plantlens.sources.raw import load_csv_seeds as _load_csv_seeds
@@ -354,19 +355,16 @@ def run_data_tests(spark, data_dir):
 
 
 def validate_runs_quarantine(spark, data_dir):
-    """Reasons of quarantined runs; also writes the flagged raw rows and the clean runs."""
+    """Reasons of quarantined runs; also writes the runs, clean ones apart from the others.
+
+    They are written once, as ``runs_validated`` partitioned by ``clean``.
+    """
     m = _model(spark, data_dir)
-    store = run_store(spark, data_dir, "validation")
     flagged = quality.flag_runs(m.tables["fact_production_run"], m.lines, m.machines)
-    entry = store.write("runs_flagged", flagged)
-    stored = spark.read.parquet(entry.path)
-    # The quarantine and the clean runs both come from the stored flags; they
-    # are independent writes, submitted together.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        quarantined = pool.submit(store.write, "runs_quarantined", stored.filter(F.size("reasons") > 0))
-        clean = pool.submit(store.write, "runs_clean", quality.clean_runs(stored))
-        quarantined.result(), clean.result()
-    return quality.quarantine_reasons(stored)
+    store = run_store(spark, data_dir, "validation")
+    entry = store.write("runs_validated", flagged.withColumn("clean", F.size("reasons") == 0), partition_by=["clean"])
+    validated = spark.read.parquet(entry.path)
+    return quality.quarantine_reasons(validated.where(~F.col("clean")))
 
 
 # supplier history
@@ -414,11 +412,15 @@ def build_marts(spark, data_dir):
     return marts.build_marts(Tables(spark, data_dir), store_for(spark, data_dir))
 
 
-def export_marts_csv(spark, data_dir):
-    """The six marts of the folder, built anew and written as CSV."""
+def export_marts_csv(spark, data_dir, one_file=False):
+    """The six marts of the folder, built anew and written as CSV.
+
+    With ``one_file`` each mart is a single sorted file, for tools that cannot read a folder.
+    """
     store = run_store(spark, data_dir, "export")
     marts.build_marts(Tables(spark, data_dir), store)
-    return export_csv(store, marts.MART_NAMES, f"{store.root}/_exports")
+    order = MART_ORDER if one_file else None
+    return export_csv(store, marts.MART_NAMES, f"{store.root}/_exports", one_file=order)
 
 
 def _refresh_runs(spark, data_dir) -> MartStore:

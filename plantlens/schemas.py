@@ -92,6 +92,15 @@ MART_DDL = {
 }
 
 MARTS = tuple(MART_DDL)
+# The order in which people expect the rows of an exported mart.
+MART_ORDER = {
+    "production_run_enriched": ("run_date", "line_id", "run_id"),
+    "oee_daily": ("run_date", "line_id", "plant_id"),
+    "forecast_30day": ("line_id", "forecast_date"),
+    "machine_risk_score": ("machine_id",),
+    "supplier_risk_score": ("supplier_id",),
+    "command_center_top_risks": ("impact_rank", "risk_type", "entity_id"),
+}
 MART_SCHEMAS = {name: _schema(ddl) for name, ddl in MART_DDL.items()}
 
 HISTORY_DDL = (

@@ -230,6 +230,7 @@ def export_csv(
     names: Iterable[str],
     out_dir: str,
     parallel_jobs: int = 4,
+    one_file: Mapping[str, Iterable[str]] | None = None,
 ) -> DataFrame:
     """Write each named table as a header CSV under ``out_dir/<run>/<name>``.
 
@@ -240,7 +241,8 @@ def export_csv(
     line count.
 
     Tables of any size have one layout: part files in one folder, each with the
-    header, so no single task has to carry a table.
+    header, so no single task has to carry a table.  A name in ``one_file`` gets a
+    single file instead, sorted by the columns given there; one task then writes it.
     """
     if not store.exists():
         raise StoreMissingError(store.root)
@@ -253,6 +255,8 @@ def export_csv(
             log.warning("table %s is not in the store; skipped", name)
             return None
         df = spark.read.parquet(entry.path)
+        if one_file and name in one_file:
+            df = df.repartition(1).sortWithinPartitions(*one_file[name])
         obs = Observation(f"csv_{name}_{run}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
         write_csv(observed, f"{out_dir.rstrip('/')}/{run}/{name}")

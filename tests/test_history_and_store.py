@@ -178,6 +178,22 @@ def test_export_round_trip_and_missing_store(spark, data_root):
         assert back.exceptAll(mart).count() == 0 and mart.exceptAll(back).count() == 0
 
 
+def test_export_of_one_sorted_file(spark):
+    st = store(spark)
+    st.write("m", spark.range(1000).selectExpr("1000 - id as x", "string(id % 3) as y").repartition(7))
+    for order, files in ((None, 7), ({"m": ("y", "x")}, 1)):
+        out = tempfile.mkdtemp(prefix="plantlens-csv-")
+        export_csv(st, ["m"], out, one_file=order)
+        (run,) = os.listdir(out)
+        found = sorted(f for f in os.listdir(f"{out}/{run}/m") if f.endswith(".csv"))
+        assert len(found) == files
+    with open(f"{out}/{run}/m/{found[0]}") as file:
+        lines = file.read().splitlines()
+    assert lines[:2] == ["x,y", "1,0"] and len(lines) == 1001
+    rows = [line.split(",") for line in lines[1:]]
+    assert rows == sorted(rows, key=lambda r: (r[1], int(r[0])))
+
+
 def test_raw_readers_reject_bad_files(spark):
     folder = tempfile.mkdtemp(prefix="plantlens-raw-")
     good = tables(spark, dim_line=[{"line_id": "L1", "plant_id": "P1", "line_name": "x"}])["dim_line"]
