@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantlens.operators.oee import clean_shift
+
 
 def check_unique(df: DataFrame, col: str, count_name: str = "occurrences") -> DataFrame:
     """Non-NULL values of ``col`` that occur on two or more rows, with counts."""
@@ -274,3 +276,40 @@ def refresh_health(
         ),
         F.col("failed_runs_30d").cast("bigint"),
     )
+
+
+SHIFTS = ("Day", "Evening", "Night")
+
+
+def production_gaps(runs: DataFrame) -> DataFrame:
+    """Unbroken stretches of shifts for which a line delivered no run.
+
+    A line is expected in every shift from its first run to the end of the newest date of all runs.
+    Shifts are numbered through, so a stretch is a jump between two neighbouring numbers of a line, and
+    a line has three numbers a day at most, however many runs it sends.  Runs in other shifts
+    fill none, and runs without a line belong to no line.
+    """
+    shift = F.array_position(F.array(*map(F.lit, SHIFTS)), clean_shift(F.col("shift")))
+    number = F.unix_date("date") * len(SHIFTS) + shift - 1
+    end = runs.agg((F.unix_date(F.max("date")) * len(SHIFTS) + len(SHIFTS) - 1).alias("end"))
+    filled = runs.where(F.col("line_id").isNotNull() & (shift > 0)).select("line_id", number.alias("n")).distinct()
+    following = F.lead("n").over(Window.partitionBy("line_id").orderBy("n"))
+    gaps = (
+        filled.withColumn("following", following)
+        .crossJoin(F.broadcast(end))
+        .select(
+            "line_id",
+            (F.col("n") + 1).alias("from"),
+            (F.coalesce("following", F.col("end") + 1) - 1).alias("to"),
+            F.col("following").isNull().alias("is_open"),
+        )
+        .where(F.col("from") <= F.col("to"))
+    )
+
+    def spelled(name: str) -> list[Column]:
+        day = F.date_from_unix_date(F.floor(F.col(name) / len(SHIFTS)).cast("int"))
+        place = (F.pmod(F.col(name), F.lit(len(SHIFTS))) + 1).cast("int")
+        return [day.alias(f"{name}_date"), F.element_at(F.array(*map(F.lit, SHIFTS)), place).alias(f"{name}_shift")]
+
+    missing = (F.col("to") - F.col("from") + 1).cast("bigint").alias("missing_shifts")
+    return gaps.select("line_id", *spelled("from"), *spelled("to"), missing, "is_open")

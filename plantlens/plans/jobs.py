@@ -20,6 +20,7 @@ from plantlens.operators import (
     dashboard,
     history,
     losses,
+    planning,
     quality,
     reliability,
     reports,
@@ -521,3 +522,18 @@ def monthly_loss_statement(spark, data_dir):
 def work_order_fulfilment(spark, data_dir):
     t = Tables(spark, data_dir)
     return losses.work_order_fulfilment(t["dim_work_order"], t["fact_production_run"])
+
+
+def orders_at_risk(spark, data_dir):
+    m = _model(spark, data_dir)
+    flow = supply.material_flow(m.supplier_scores, m.materials, m.edges, m.lines)
+    return planning.orders_at_risk(work_order_fulfilment(spark, data_dir), m.runs, flow)
+
+
+def buffer_stock_plan(spark, data_dir):
+    m = _model(spark, data_dir)
+    return planning.buffer_stock_plan(m.supplier_scores, m.materials, m.tables["fact_supplier_delivery"])
+
+
+def production_gaps(spark, data_dir):
+    return quality.production_gaps(Tables(spark, data_dir)["fact_production_run"])
