@@ -460,7 +460,8 @@ def refresh_health(spark, data_dir):
 def incremental_oee_refresh(spark, data_dir, run_id=None, months_per_batch=12):
     """Bring the daily OEE mart up to date from the runs and downtime of a folder, by period.
 
-    Called again with the same ``run_id``, it skips the periods already merged.
+    Called again with the same ``run_id``, it skips the periods already merged, so rows that arrive later need
+    a run of their own or, as a batch, ``incremental.merge_batch``.
     """
     t = Tables(spark, data_dir)
     store = run_store(spark, data_dir, "incremental", run_id)

@@ -46,8 +46,7 @@ def test_streams_read_folders_of_part_files(spark, data_root, tmp_path):
         f"{data_dir}/fact_supplier_delivery.parquet"
     )
     table.repartition(3).write.parquet(str(tmp_path / "in" / "fact_supplier_delivery.parquet"))
-    store = MartStore(spark, str(tmp_path / "store"))
-    found = streams.stream_delivery_stats(spark, str(tmp_path / "in"), store, str(tmp_path / "check"))
+    found = streams.stream_delivery_stats(spark, str(tmp_path / "in"), str(tmp_path / "check"))
     wanted = {r["supplier_id"]: r["total_deliveries"] for r in jobs.delivery_stats(spark, data_dir).collect()}
     assert {r["supplier_id"]: r["total_deliveries"] for r in found.collect()} == wanted
 
