@@ -26,6 +26,7 @@ from plantlens.operators import (
     reports,
     risks,
     scenarios,
+    simulation,
     supply,
     trend,
 )
@@ -538,3 +539,17 @@ def buffer_stock_plan(spark, data_dir):
 
 def production_gaps(spark, data_dir):
     return quality.production_gaps(Tables(spark, data_dir)["fact_production_run"])
+
+
+# input for trials
+def simulate_production(spark, data_dir):
+    """Simulated runs with the failure of each, if any; both are also kept as raw tables of their own."""
+    tables = Tables(spark, data_dir)
+    machines = tables["dim_machine"]
+    store = run_store(spark, data_dir, "simulation")
+    runs = store.publish(
+        "fact_production_run", simulation.simulate_runs(tables["dim_line"], machines, tables["dim_work_order"])
+    )
+    failures = store.publish("fact_downtime", simulation.simulate_failures(runs, machines))
+    failed = failures.select("run_id", "reason_code", "duration_minutes", "cost_impact_usd")
+    return runs.join(failed, "run_id", "left")
