@@ -12,6 +12,7 @@ suffix-sorted within their anchor's shard.
 
 An anchor with more than ``SHARD_ROWS`` rows is dealt over many tasks.  Each of them settles what repeats
 among its own rows; the strings that are new there meet their equals from the other tasks by digest.
+The most frequent anchors are found by a sketch of fixed size, so that no task has to count their rows.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ LENGTH, GRAM = 100, 32
 CHUNK = (1 << 20) - 2 * LENGTH  # strings looked at together
 RUN = 128  # more than the strings that one anchor can stand for
 SHARD_ROWS, SURROUND_TEXTS, STRINGS = 16_384, 256, 100_000
+FREQUENT, TRACKED = 1_000, 20_000
 LAST_ID = (1 << 63) - 1
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
@@ -212,6 +214,21 @@ def _id() -> Column:
     return F.coalesce("doc_id", F.lit(LAST_ID))
 
 
+def _with_counts(rows: DataFrame) -> DataFrame:
+    """``rows`` (``key``, ``anchor``, ``run``) with the number ``n`` of rows of their anchor.
+
+    The ``FREQUENT`` anchors that a sketch names are broadcast with their counts, which are near enough
+    to deal out their rows; any other has few rows (a thousandth of all, or a shard) and is
+    counted exactly.
+    """
+    sketch = F.call_function("approx_top_k", "anchor", F.lit(FREQUENT), F.lit(TRACKED))
+    named = rows.agg(sketch.alias("named")).select(F.inline("named").alias("anchor", "about"))
+    marked = rows.join(F.broadcast(named.where(F.col("about") > SHARD_ROWS)), "anchor", "left")
+    # Rows of frequent anchors need no counting; their key deals them out.
+    together = Window.partitionBy("anchor", F.when(F.col("about").isNotNull(), F.col("key")))
+    return marked.withColumn("n", F.coalesce("about", F.count("*").over(together))).drop("about")
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, kept, n_spans`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -225,12 +242,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     originals = _originals(texts).checkpoint()
     distinct = texts.join(originals, "key", "left_semi").dropDuplicates(["key", "doc_id"])
     found = F.arrow_udf(_runs_of, "anchor array<long>, run array<long>")("text")
-    rows_of_anchor = F.count("*").over(Window.partitionBy("anchor"))
-    parts = F.ceil(F.col("n") / SHARD_ROWS)
-    wanted = (
+    rows = (
         distinct.select("doc_id", "key", found.alias("found"))
         .select("key", F.inline(F.arrays_zip("found.anchor", "found.run")))
-        .withColumn("n", rows_of_anchor)
+    )
+    parts = F.ceil(F.col("n") / SHARD_ROWS)
+    wanted = (
+        _with_counts(rows)
         .where("n > 1")
         .groupBy("key")
         .agg(F.collect_list(F.struct("anchor", "run", parts.alias("parts"))).alias("wanted"))

@@ -86,3 +86,13 @@ def test_first_equals(text, length):
     first = {}
     wanted = [first.setdefault(data[s : s + length], s) for s in starts.tolist()]
     assert suffixes.first_equals(data, starts, length).tolist() == wanted
+
+
+def test_frequent_anchors_are_counted_without_gathering_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD_ROWS", 50)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id div 2 + 10) as anchor", "id as key")
+    found = passages._with_counts(rows).cache()
+    assert found.count() == 3000
+    assert {r["n"] for r in found.where("anchor = 7").collect()} == {1000}
+    exact = {r["anchor"]: r["count"] for r in rows.groupBy("anchor").count().collect()}
+    assert all(r["n"] == exact[r["anchor"]] for r in found.where("anchor != 7").collect())
