@@ -1,3 +1,7 @@
+import math
+from collections import Counter, defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from plantlens.llm import language, queries
@@ -40,3 +44,41 @@ def test_long_texts_count_every_ngram_once():
     text = "abc" * language.CHUNK
     counted = sum(len(f) for f in language._features(text))
     assert counted == 3 * len(text) - 3
+
+
+def buckets_by_hand(text):
+    codes = [ord(c) for c in text.lower()]
+    for order in language.ORDERS:
+        for start in range(len(codes) - order + 1):
+            mixed = 0
+            for at in range(order):
+                mixed = (mixed ^ codes[start + at]) * language.MIXERS[at] % 2**32
+                mixed ^= mixed >> 15
+            yield mixed % language.BUCKETS
+
+
+def test_predictions_equal_naive_bayes_by_hand(spark):
+    # Texts made up for the test; short ones leave the choice open, and one row is repeated.
+    known = [("en", "the house"), ("en", "the house"), ("en", "a tree"), ("de", "das Haus"), ("fr", "la maison"), (None, "x")]
+    asked = ["the", "das", "a", "maison", "haus the", "ÉTÉ", "12 e", "", None]
+    model = language.train(spark.createDataFrame(known, "lang string, text string"))
+    frame = spark.createDataFrame([(t,) for t in asked], "text string").coalesce(1)
+    found = frame.select("text", language.predict(F.col("text"), model, spark).alias("p")).collect()
+
+    rows = Counter(lang for lang, _ in known if lang)
+    seen = defaultdict(Counter)
+    for lang, text in {pair for pair in known if pair[0]}:
+        seen[lang].update(buckets_by_hand(text))
+    for text, p in found:
+        if not text:
+            assert tuple(p) == ("und", 0)
+            continue
+        likely = {}
+        for lang, counts in seen.items():
+            every = language.BUCKETS + counts.total()
+            likely[lang] = math.log(rows[lang] / rows.total()) + sum(
+                math.log((1 + counts[b]) / every) for b in buckets_by_hand(text)
+            )
+        best = max(likely, key=likely.get)
+        assert p["lang"] == best
+        assert p["score"] == pytest.approx(1 / sum(math.exp(v - likely[best]) for v in likely.values()), abs=1e-4)
