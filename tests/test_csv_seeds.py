@@ -1,5 +1,6 @@
 """Raw tables delivered as CSV files come back exactly, and faulty files stop the load."""
 
+import glob
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ import pytest
 
 from plantlens.plans import jobs
 from plantlens.schemas import SEED_TABLES
+from plantlens.sources import store
 from plantlens.sources.raw import SchemaMismatchError, Tables, read_csv_table, read_seeds
 from plantlens.sources.store import write_csv
 from rows import line, table, tables
@@ -46,6 +48,16 @@ def test_text_comes_back_exactly(spark, files):
     assert back == {f"L{n}": (None, name or None) for n, name in enumerate([*NAMES, "", None])}
 
 
+def test_a_large_partition_becomes_several_files(spark, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_CSV_FILE", 4)
+    given, out = lines(spark, NAMES).coalesce(1), folder()
+    write_csv(given, f"{out}/dim_line.csv")
+    write_csv(given, f"{out}/single", one_file=True)
+    assert [len(glob.glob(f"{out}/{name}/*.csv")) for name in ("dim_line.csv", "single")] == [4, 1]
+    back = read_csv_table(spark, out, "dim_line")
+    assert back.exceptAll(given).isEmpty() and back.count() == len(NAMES)
+
+
 @pytest.mark.parametrize("data", ["odd", "sf0.001"])
 def test_all_tables_come_back_exactly(spark, data_root, data):
     given, out = Tables(spark, os.path.join(data_root, data)), folder()
