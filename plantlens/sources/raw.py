load_csv_seeds: count ids after dealing them out by value

Symptom: The column report of load_csv_seeds spills, because a task that reads a table holds nearly all its ids in memory while it adds up repeated values.
Evidence: With about 55 MB of memory a task and ten times the sf0.1 plant tables, the report spilled 2,129 MB of memory (96 MB on disk), half of it before and half after its shuffle. 6.4 of 7.7 million shuffled rows were ids.
Fix: The first column of each table is dealt out by value, over more tasks the more rows the table has, and counted there. All other columns are counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 873 s, shuffle 0.72 -> 0.61 GB, spill 0.46 -> 0.00 GB, read 6.56 -> 6.56 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 5668 -> 4816 s, shuffle 3.96 -> 4.04 GB, spill 5.27 -> 0.00 GB, read 40.88 -> 40.90 GB, longest task 60 -> 45 s, peak JVM execution memory of a task 1074 -> 403 MB; with hot keys, at 1 GB of input CPU 1217 -> 866 s, shuffle 0.73 -> 0.61 GB, spill 0.46 -> 0.00 GB, read 6.53 -> 6.54 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 638 -> 101 MB.

@@ -121,25 +121,39 @@ def load_report(tables: Mapping[str, DataFrame], names: Iterable[str] = RAW_TABL
     return out
 
 
-def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+# Ids hardly repeat, so counting them holds nearly all of them in memory: this many in a task.
+IDS_PER_TASK = 500_000
+
+
+def column_report(tables: Mapping[str, DataFrame], rows: Mapping[str, int]) -> DataFrame:
     """Rows, NULLs and distinct values of every column of every table, all exact.
 
     Cells are counted by table, column and value, so no column gathers in one task
-    and repeated values are added up before they are shuffled.
+    and repeated values are added up before they are shuffled.  The first column of a table,
+    its id, has next to nothing to add up: ids are dealt out first, over as many tasks as
+    the number of ``rows`` of the table asks for, and counted there.
     """
     spark = next(iter(tables.values())).sparkSession
-    cells = None
+    cells = ids = None
     for name, df in tables.items():
+        key, *others = df.schema.fields
         # Adding zero makes -0.0 the same text as 0.0.
         text = [
             (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name))
             .cast("string")
             .alias(f.name)
-            for f in df.schema.fields
+            for f in others
         ]
-        part = df.select(*text).unpivot([], df.columns, "column_name", "value")
+        part = df.select(*text).unpivot([], [f.name for f in others], "column_name", "value")
         part = part.select(F.lit(name).alias("table_name"), "column_name", "value")
         cells = part if cells is None else cells.unionByName(part)
+        dealt = df.select(key.name).repartition(rows[name] // IDS_PER_TASK + 1, key.name)
+        counts = dealt.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(key.name).isNull()).alias("null_count"),
+            F.count_distinct(key.name).alias("distinct_count"),
+        ).select(F.lit(name).alias("table_name"), F.lit(key.name).alias("column_name"), "*")
+        ids = counts if ids is None else ids.unionByName(counts)
     counted = (
         cells.groupBy("table_name", "column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -155,7 +169,7 @@ def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         [(name, column) for name, df in tables.items() for column in df.columns],
         "table_name string, column_name string",
     )
-    return every.join(counted, ["table_name", "column_name"], "left").fillna(0)
+    return every.join(counted.unionByName(ids), ["table_name", "column_name"], "left").fillna(0)
 
 
 def load_csv_seeds(
@@ -171,7 +185,7 @@ def load_csv_seeds(
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         written = list(pool.map(lambda name: store.write(f"raw_{name}", frames[name]), frames))
     loaded = {name: spark.read.schema(RAW_SCHEMAS[name]).parquet(e.path) for name, e in zip(frames, written)}
-    return column_report(loaded)
+    return column_report(loaded, {name: e.row_count for name, e in zip(frames, written)})
 
 
 def load_raw_tables(

@@ -1,6 +1,8 @@
 """Raw tables delivered as CSV files come back exactly, and faulty files stop the load."""
 
+import contextlib
 import glob
+import io
 import os
 import tempfile
 
@@ -8,7 +10,7 @@ import pytest
 
 from plantlens.plans import jobs
 from plantlens.schemas import SEED_TABLES
-from plantlens.sources import store
+from plantlens.sources import raw, store
 from plantlens.sources.raw import SchemaMismatchError, Tables, read_csv_table, read_seeds
 from plantlens.sources.store import write_csv
 from rows import line, table, tables
@@ -84,6 +86,22 @@ def test_report_counts_every_column(spark):
     assert report["dim_plant", "region"] == (0, 0, 0)
 
 
+def test_ids_are_dealt_over_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(raw, "IDS_PER_TASK", 2)
+    out = folder()
+    ids = ["a", "a", "b", "A", "", None, "c"]
+    for name, df in tables(spark, fact_production_run=[{"run_id": i, "units_produced": 1} for i in ids]).items():
+        write_csv(df, f"{out}/{name}.csv")
+    report = jobs.load_csv_seeds(spark, out)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        report.explain()
+    assert f"{len(ids) // 2 + 1}), REPARTITION_BY_NUM" in plan.getvalue()
+    found = {(r.table_name, r.column_name): r[2:] for r in report.collect()}
+    assert found["fact_production_run", "run_id"] == (7, 2, 4)
+    assert found["fact_production_run", "units_produced"] == (7, 0, 1)
+    assert found["dim_plant", "plant_id"] == (0, 0, 0)
+
+
 @pytest.mark.parametrize(
     "text",
     [
