@@ -294,3 +294,14 @@ def test_reports_on_stored_marts_scan_the_runs_once(spark, data_root):
     for df in (m.forecast, m.benchmark, m.totals, m.top):
         assert not any("fact_" in path for path in df.inputFiles())
     assert _plan(quality.run_checks(data_test_inputs(m))).count("fact_production_run.parquet") == 1
+
+
+def test_a_written_version_is_found_without_reading_the_manifest(spark, monkeypatch):
+    store = MartStore(spark, tempfile.mkdtemp(prefix="plantlens-store-"))
+    store.write("t", spark.range(1))
+    last = store.write("t", spark.range(2), tag="b")
+    listed = MartStore(spark, store.root).latest("t")
+    monkeypatch.setattr(MartStore, "manifest", lambda *_: pytest.fail("the manifest was read"))
+    found = store.latest("t")
+    assert (found.version, found.path, found.row_count, found.tag) == (listed.version, listed.path, listed.row_count, listed.tag)
+    assert found.version == last.version and store.read("t", "id bigint").count() == 2
